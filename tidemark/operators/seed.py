@@ -96,18 +96,51 @@ def referential_subset(holders: DataFrame, n: int = 10_000) -> DataFrame:
                       "holder_context", "holder_type")
 
 
-def oracle_policy_headers(split: DataFrame, signed: DataFrame, subset: DataFrame) -> DataFrame:
-    """One header row per Oracle-allocated policy whose holder is in the seed population."""
-    ids = split.where(F.col("source_system") == ins.ORACLE).select("id").distinct()
+def policy_headers(split: DataFrame, signed: DataFrame, subset: DataFrame, system: str) -> DataFrame:
+    """One header row per policy allocated to ``system`` whose holder is in the seed population."""
+    ids = split.where(F.col("source_system") == system).select("id").distinct()
     pol = one_per_id(signed).join(ids, "id", "left_semi").join(
         bounded_broadcast(subset.select("holder_context")), "holder_context", "left_semi")
     return pol.select(
-        F.col("id").alias("policy_record_id"), "holder_context", F.lit(ins.ORACLE).alias("source_system"),
+        F.col("id").alias("policy_record_id"), "holder_context", F.lit(system).alias("source_system"),
         "splitting_hash", F.col("series_signature").alias("group_signature"), "series_signature",
         "geo_group_series", F.col("originalNBDate").alias("original_nb_date"),
     )
 
 
+def oracle_policy_headers(split: DataFrame, signed: DataFrame, subset: DataFrame) -> DataFrame:
+    return policy_headers(split, signed, subset, ins.ORACLE)
+
+
+def sqlserver_policies(headers: DataFrame) -> DataFrame:
+    """SQL Server policy rows: the headers under PascalCase names."""
+    return headers.select(*[F.col(c).alias(pascal(camel(c))) for c in headers.columns])
+
+
+def camel(name: str) -> str:
+    head, *rest = name.split("_")
+    return head + "".join(w[:1].upper() + w[1:] for w in rest)
+
+
+def seed_holders(subset: DataFrame, system: str) -> DataFrame:
+    """Holder rows of the seed population, named for the target system."""
+    if system == ins.SQLSERVER:
+        return subset.select(F.col("holder_context").alias("HolderContext"), F.col("holder_type").alias("HolderType"))
+    return subset.select(F.col("holder_context").alias("HOLDER_CONTEXT"), F.col("holder_type").alias("HOLDER_TYPE"))
+
+
+def sqlserver_private_clients(attached: DataFrame, subset: DataFrame) -> DataFrame:
+    """SQL Server client rows of loaded PERSON holders: one full name, one row per policy row (repeats kept)."""
+    rows = attached.where(F.col("holder_type") == "PERSON").join(
+        bounded_broadcast(subset.select("holder_context")), "holder_context", "left_semi")
+    return rows.select(
+        F.col("holder_context").alias("HolderContext"),
+        F.concat_ws(" ", "first_name", "last_name").alias("FullName"),
+        F.col("address").alias("Address"), F.col("email").alias("Email"), F.col("sex").alias("Sex"),
+        F.col("birth_year").cast("int").alias("BirthYear"), F.col("state_code").alias("State"),
+    )
+
+
 def oracle_private_clients(attached: DataFrame, subset: DataFrame) -> DataFrame:
     rows = attached.where(F.col("holder_type") == "PERSON").join(
         bounded_broadcast(subset.select("holder_context")), "holder_context", "left_semi")

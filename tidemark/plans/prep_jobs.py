@@ -27,7 +27,7 @@ def _typed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.typed_claims(read_table(spark, data_dir, "claim_feed"))
 
 
-def _signed(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every typed policy row (repeats kept) with its signatures."""
     return feeds.with_policy_signatures(_typed_policies(spark, data_dir))
 
@@ -48,39 +48,39 @@ def policy_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.policy_signatures(_typed_policies(spark, data_dir))
 
 
-def _edges(spark: SparkSession, data_dir: str):
+def claim_edges(spark: SparkSession, data_dir: str):
     pol, clm = _typed_policies(spark, data_dir), _typed_claims(spark, data_dir)
     return linkage.claim_policy_edges(pol, clm), pol, clm
 
 
 def claim_policy_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded claim-policy edges, written as the edge table and read back."""
-    edges, _, _ = _edges(spark, data_dir)
+    edges, _, _ = claim_edges(spark, data_dir)
     return parquet_stage(edges, run_dir(spark, "claim_policy_edges"))
 
 
 def match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges, pol, clm = _edges(spark, data_dir)
+    edges, pol, clm = claim_edges(spark, data_dir)
     return linkage.match_metrics(edges, pol, clm)
 
 
 def approx_match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges, pol, clm = _edges(spark, data_dir)
+    edges, pol, clm = claim_edges(spark, data_dir)
     return linkage.approx_match_metrics(edges, pol, clm)
 
 
 def claim_best_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges, _, _ = _edges(spark, data_dir)
+    edges, _, _ = claim_edges(spark, data_dir)
     return linkage.claim_best_policy(edges)
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.group_preserving_split(_signed(spark, data_dir))
+def split_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split.group_preserving_split(signed_policies(spark, data_dir))
 
 
 def group_preserving_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 70/30 split; each system's policies are written with their signatures, rows checked conserved."""
-    signed = _signed(spark, data_dir)
+    signed = signed_policies(spark, data_dir)
     out = run_dir(spark, "policy_split")
     labelled = parquet_stage(split.group_preserving_split(signed), f"{out}/labelled")
     for system in ins.SYSTEMS:
@@ -90,20 +90,20 @@ def group_preserving_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.split_key_overlap(_split(spark, data_dir))
+    return split.split_key_overlap(split_policies(spark, data_dir))
 
 
 def check_split_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
-    signed = _signed(spark, data_dir)
+    signed = signed_policies(spark, data_dir)
     return split.split_conservation(signed, split.group_preserving_split(signed))
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.series_stats(_signed(spark, data_dir))
+    return split.series_stats(signed_policies(spark, data_dir))
 
 
 def top_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.top_series(_signed(spark, data_dir))
+    return split.top_series(signed_policies(spark, data_dir))
 
 
 def check_series_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,19 +119,19 @@ def flood_zone_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollover_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.rollover_codes(_signed(spark, data_dir))
+    return profile.rollover_codes(signed_policies(spark, data_dir))
 
 
 def rollover_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.rollover_shapes(_signed(spark, data_dir))
+    return profile.rollover_shapes(signed_policies(spark, data_dir))
 
 
 def group_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.group_variants(_signed(spark, data_dir))
+    return profile.group_variants(signed_policies(spark, data_dir))
 
 
 def variant_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.variant_discrimination(profile.group_variants(_signed(spark, data_dir)))
+    return profile.variant_discrimination(profile.group_variants(signed_policies(spark, data_dir)))
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def pattern_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants, melt and scores staged once; summary, patterns and sample from the stored scores."""
     out = run_dir(spark, "near_duplicate_profile")
-    variants = parquet_stage(profile.group_variants(_signed(spark, data_dir)), f"{out}/variants")
+    variants = parquet_stage(profile.group_variants(signed_policies(spark, data_dir)), f"{out}/variants")
     scored = parquet_stage(profile.variant_discrimination(variants), f"{out}/scores")
     changed = parquet_stage(profile.changed_columns(scored), f"{out}/changed_columns")
     parquet_stage(profile.pattern_frequency(changed), f"{out}/pattern_frequency")
@@ -185,7 +185,7 @@ def code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holder_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _signed(spark, data_dir).withColumn("coverage_signal", feeds.coverage_signal())
+    return signed_policies(spark, data_dir).withColumn("coverage_signal", feeds.coverage_signal())
 
 
 def holder_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,22 +289,22 @@ def client_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enrichment_steps(spark, data_dir, run_dir(spark, "client_enrichment"))["enriched"]
 
 
-def _attached(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+def attached_rows(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
     steps = _enrichment_steps(spark, data_dir, stage_dir)
     return enrich.attach_holders(steps["rows"], steps["enriched"])
 
 
 def attach_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _attached(spark, data_dir)
+    return attached_rows(spark, data_dir)
 
 
 def extract_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.extract_holders(_attached(spark, data_dir))
+    return enrich.extract_holders(attached_rows(spark, data_dir))
 
 
 def _seed_inputs(spark: SparkSession, data_dir: str, n: int = 10_000):
     stage_dir = run_dir(spark, "seed")
-    attached = parquet_stage(_attached(spark, data_dir, stage_dir), f"{stage_dir}/attached")
+    attached = parquet_stage(attached_rows(spark, data_dir, stage_dir), f"{stage_dir}/attached")
     subset = seed.referential_subset(enrich.extract_holders(attached), n)
     return attached, subset
 
@@ -315,7 +315,7 @@ def referential_subset_holders(spark: SparkSession, data_dir: str, n: int = 10_0
 
 def extract_oracle_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     attached, subset = _seed_inputs(spark, data_dir)
-    return seed.oracle_policy_headers(_split(spark, data_dir), _signed(spark, data_dir), subset)
+    return seed.oracle_policy_headers(split_policies(spark, data_dir), signed_policies(spark, data_dir), subset)
 
 
 def extract_private_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,19 +325,19 @@ def extract_private_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_oracle_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     attached, subset = _seed_inputs(spark, data_dir)
-    headers = seed.oracle_policy_headers(_split(spark, data_dir), _signed(spark, data_dir), subset)
-    edges, _, clm = _edges(spark, data_dir)
+    headers = seed.oracle_policy_headers(split_policies(spark, data_dir), signed_policies(spark, data_dir), subset)
+    edges, _, clm = claim_edges(spark, data_dir)
     return seed.oracle_claims(linkage.claim_best_policy(edges), headers, clm)
 
 
 def nest_unit_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seed.nest_unit_properties(_signed(spark, data_dir).select(*[c for c, _ in feeds.fp.POLICY_COLUMNS], "holder_context"))
+    return seed.nest_unit_properties(signed_policies(spark, data_dir).select(*[c for c, _ in feeds.fp.POLICY_COLUMNS], "holder_context"))
 
 
 def shred_unit_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the child tables shredded for each system's allocated policies."""
     nested = nest_unit_properties(spark, data_dir)
-    labelled = _split(spark, data_dir)
+    labelled = split_policies(spark, data_dir)
     parts = None
     for system in ins.SYSTEMS:
         ids = labelled.where(F.col("source_system") == system).select("id")
