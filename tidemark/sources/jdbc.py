@@ -18,16 +18,22 @@ def _options(url: str, properties: dict | None) -> dict:
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str,
-                  properties: dict | None = None) -> tuple:
-    """(min, max) of ``column`` in ``table``, computed by the database."""
+                  properties: dict | None = None, quote: str = '"') -> tuple:
+    """(min, max) of ``column`` in ``table``, computed by the database.
+
+    The column is quoted (ANSI double quotes by default; pass the database's
+    own quote, such as a backtick, where it differs) because tables that
+    Spark creates keep the DataFrame's exact column case.
+    """
+    col = f"{quote}{column}{quote}"
     row = (spark.read.format("jdbc").options(**_options(url, properties))
-           .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").load().first())
-    return row["lo"], row["hi"]
+           .option("query", f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {table}").load().first())
+    return row[0], row[1]
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
               partition_column: str | None = None, num_partitions: int = 8,
-              fetch_size: int = 10_000) -> DataFrame:
+              fetch_size: int = 10_000, quote: str = '"') -> DataFrame:
     """A whole table; with ``partition_column`` it is read as ``num_partitions`` parallel ranges.
 
     The ranges only split the work: rows outside the bounds (or NULL in the
@@ -36,7 +42,7 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
     reader = (spark.read.format("jdbc").options(**_options(url, properties))
               .option("dbtable", table).option("fetchsize", str(fetch_size)))
     if partition_column:
-        lo, hi = column_bounds(spark, url, table, partition_column, properties)
+        lo, hi = column_bounds(spark, url, table, partition_column, properties, quote)
         if lo is not None and hi is not None and lo != hi:
             reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lo))
                       .option("upperBound", str(hi)).option("numPartitions", str(num_partitions)))
