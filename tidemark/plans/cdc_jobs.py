@@ -164,3 +164,49 @@ def gold_topic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_keys_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.approx_distinct_keys(read_bronze(spark, data_dir))
+
+
+# Plain SQL (DuckDB dialect, tables as views under their own names) stating
+# what some of the jobs above return; the test suite compares the two.
+
+POSITION_CHECK_SQL = """
+WITH per_position AS (
+    SELECT topic, "partition", "offset", count(*) AS n,
+           count(*) FILTER (WHERE value_raw IS NULL) AS tombstones
+    FROM cdc_log GROUP BY topic, "partition", "offset"
+)
+SELECT topic, "partition", sum(n) AS "rows", count(*) AS distinct_positions,
+       count(*) FILTER (WHERE n > 1) AS repeated_positions, sum(n) - count(*) AS extra_rows,
+       sum(tombstones) AS tombstones, count(*) FILTER (WHERE n > 1) = 0 AS passed
+FROM per_position GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH positions AS (SELECT DISTINCT topic, "partition", "offset" FROM cdc_log),
+steps AS (
+    SELECT topic, "partition", "offset" AS b,
+           lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS a
+    FROM positions
+)
+SELECT topic, "partition", a + 1 AS gap_start, b - 1 AS gap_end, b - a - 1 AS missing_count
+FROM steps WHERE a IS NOT NULL AND b > a + 1
+"""
+
+NEWEST_EVENTS_SQL = """
+WITH positions AS (
+    SELECT topic, "partition", "offset", any_value(kafka_timestamp) AS kafka_timestamp,
+           any_value(key_raw) AS key_raw, any_value(value_raw) AS value_raw
+    FROM cdc_log GROUP BY topic, "partition", "offset"
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY topic ORDER BY "offset" DESC, "partition" DESC) AS rnk,
+           CAST(decode(value_raw) AS JSON) -> '$.payload' AS p
+    FROM positions
+)
+SELECT topic, CAST(rnk AS INTEGER) AS "rank", "partition", "offset", kafka_timestamp,
+       upper(hex(key_raw)) AS key_hex,
+       p ->> '$.op' AS op, p ->> '$.source.connector' AS connector, p ->> '$.source.table' AS source_table,
+       coalesce(json_type(p, '$.before') NOT IN ('NULL'), false) AS has_before,
+       coalesce(json_type(p, '$.after') NOT IN ('NULL'), false) AS has_after
+FROM ranked WHERE rnk <= 3
+"""

@@ -346,3 +346,23 @@ def shred_unit_properties(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.lit(system).alias("source_system"), F.lit(table).alias("table_name"), "rows", "columns")
             parts = part if parts is None else parts.unionByName(part)
     return parts
+
+
+# Plain SQL (DuckDB dialect, tables as views under their own names) stating
+# what some of the jobs above return; the test suite compares the two.
+
+REPEATED_RECORD_IDS_SQL = """
+SELECT 'policy' AS feed, id, count(*) AS occurrences FROM policy_feed WHERE id IS NOT NULL
+GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'policy', NULL, count(*) FROM policy_feed WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'claim', id, count(*) FROM claim_feed WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT 'claim', NULL, count(*) FROM claim_feed WHERE id IS NULL HAVING count(*) > 0
+"""
+
+STATE_BY_ZONE_SQL = """
+SELECT propertyState, ratedFloodZone, count(*) AS row_count
+FROM policy_feed GROUP BY propertyState, ratedFloodZone
+"""

@@ -1,12 +1,25 @@
 """DuckDB statements that state what some queries return, used by the test suite.
 
-Each constant is plain SQL over the stored tables registered as views under
-their own names. Only queries whose result SQL can state independently of
-the Spark plan have an entry.
+Each statement lives beside its job as a module constant; this module only
+names them by query. Only queries whose result plain SQL can state
+independently of the Spark plan have an entry.
 """
 
 from __future__ import annotations
 
 
+def checked_jobs() -> dict:
+    """Query name to (job of (spark, data_dir), SQL stating its result)."""
+    from tidemark.plans import cdc_jobs, prep_jobs
+
+    return {
+        "check_exactly_once": (cdc_jobs.check_exactly_once, cdc_jobs.POSITION_CHECK_SQL),
+        "offset_gaps": (cdc_jobs.offset_gaps, cdc_jobs.OFFSET_GAPS_SQL),
+        "cdc_tail": (cdc_jobs.cdc_tail, cdc_jobs.NEWEST_EVENTS_SQL),
+        "duplicate_record_ids": (prep_jobs.duplicate_record_ids, prep_jobs.REPEATED_RECORD_IDS_SQL),
+        "value_frequency": (prep_jobs.value_frequency, prep_jobs.STATE_BY_ZONE_SQL),
+    }
+
+
 def all_queries() -> dict[str, str]:
-    return {}
+    return {name: sql for name, (_, sql) in checked_jobs().items()}
