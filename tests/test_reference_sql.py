@@ -35,6 +35,10 @@ def _norm(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -366,3 +366,51 @@ STATE_BY_ZONE_SQL = """
 SELECT propertyState, ratedFloodZone, count(*) AS row_count
 FROM policy_feed GROUP BY propertyState, ratedFloodZone
 """
+
+ZONE_AGREEMENT_SQL = """
+SELECT CASE WHEN ratedFloodZone IS NULL AND floodZoneCurrent IS NULL THEN 'BOTH MISSING'
+            WHEN ratedFloodZone IS NULL THEN 'rated missing'
+            WHEN floodZoneCurrent IS NULL THEN 'current missing'
+            WHEN ratedFloodZone = floodZoneCurrent THEN 'EXACT MATCH'
+            ELSE 'CHANGED' END AS floodZonesComparison,
+       count(*) AS transaction_rows, sum(policyCount) AS units
+FROM policy_feed GROUP BY 1
+"""
+
+SURNAME_THRESHOLDS_SQL = """
+WITH kept AS (
+    SELECT last_name, CAST(replace(replace("rank", '#', ''), ',', '') AS INTEGER) AS rank_number,
+           CAST(replace(bearers, ',', '') AS BIGINT) AS bearer_count
+    FROM surname_ranks WHERE regexp_full_match(replace(bearers, ',', ''), '[0-9]+')
+)
+SELECT last_name, rank_number, bearer_count,
+       sum(bearer_count) OVER (ORDER BY rank_number, last_name ROWS UNBOUNDED PRECEDING) AS threshold
+FROM kept
+"""
+
+ADDRESS_POOL_SQL = """
+WITH kept AS (
+    SELECT DISTINCT zip, arid, fullname, fromhn, tohn FROM street_ranges
+    WHERE regexp_full_match(fromhn, '[0-9]+') AND regexp_full_match(tohn, '[0-9]+')
+),
+typed AS (
+    SELECT zip, fullname, CAST(fromhn AS BIGINT) AS fromhn_nr, CAST(tohn AS BIGINT) AS tohn_nr,
+           CAST(arid AS BIGINT) AS arid_nr
+    FROM kept
+)
+SELECT zip, CAST(row_number() OVER (PARTITION BY zip ORDER BY arid_nr, fullname, fromhn_nr, tohn_nr) AS INTEGER)
+           AS address_idx,
+       fullname, fromhn_nr, tohn_nr, arid_nr, count(*) OVER (PARTITION BY zip) AS addresses_count
+FROM typed
+"""
+
+NAME_POOL_SQL = """
+WITH running AS (
+    SELECT state, sex, "year", first_name, "count",
+           sum("count") OVER (PARTITION BY state, sex, "year" ORDER BY first_name ROWS UNBOUNDED PRECEDING) AS cum
+    FROM given_names
+)
+SELECT state, sex, "year", sum("count") AS total_count,
+       list({'ssa_cum_count': cum, 'first_name': first_name} ORDER BY cum, first_name) AS name_pool
+FROM running GROUP BY state, sex, "year"
+"""

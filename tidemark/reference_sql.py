@@ -18,6 +18,10 @@ def checked_jobs() -> dict:
         "cdc_tail": (cdc_jobs.cdc_tail, cdc_jobs.NEWEST_EVENTS_SQL),
         "duplicate_record_ids": (prep_jobs.duplicate_record_ids, prep_jobs.REPEATED_RECORD_IDS_SQL),
         "value_frequency": (prep_jobs.value_frequency, prep_jobs.STATE_BY_ZONE_SQL),
+        "flood_zone_agreement": (prep_jobs.flood_zone_agreement, prep_jobs.ZONE_AGREEMENT_SQL),
+        "surname_thresholds": (prep_jobs.surname_thresholds, prep_jobs.SURNAME_THRESHOLDS_SQL),
+        "address_pool": (prep_jobs.address_pool, prep_jobs.ADDRESS_POOL_SQL),
+        "weighted_name_pool": (prep_jobs.weighted_name_pool, prep_jobs.NAME_POOL_SQL),
     }
 
 
