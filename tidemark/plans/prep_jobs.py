@@ -414,3 +414,59 @@ SELECT state, sex, "year", sum("count") AS total_count,
        list({'ssa_cum_count': cum, 'first_name': first_name} ORDER BY cum, first_name) AS name_pool
 FROM running GROUP BY state, sex, "year"
 """
+
+_TYPED_POLICY_SIGNATURE_INPUT_SQL = """
+WITH typed AS (
+    SELECT id, reportedZipCode, censusGeoid, CAST(occupancyType AS SMALLINT) AS occupancyType,
+           rolloverTransferCode, condominiumCoverageTypeCode, mapPanelNumber, mapPanelSuffix, propertyState,
+           communityName, preFIRMConstructionIndicator AS preFIRMIndicator, construction,
+           CAST(foundationType AS SMALLINT) AS foundationType,
+           CAST(try_strptime(regexp_replace(originalNBDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE)
+               AS originalNBDate,
+           CAST(try_strptime(regexp_replace(originalConstructionDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z')
+               AS DATE) AS originalConstructionDate,
+           CAST(try_strptime(regexp_replace(policyEffectiveDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z')
+               AS DATE) AS policyEffectiveDate,
+           CAST(try_strptime(regexp_replace(policyTerminationDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z')
+               AS DATE) AS policyTerminationDate
+    FROM policy_feed
+),
+signed AS (
+    SELECT id,
+        sha256(CAST(json_object('originalConstructionDate', originalConstructionDate,
+            'reportedZipCode', reportedZipCode, 'rolloverTransferCode', rolloverTransferCode,
+            'originalNBDate', originalNBDate, 'occupancyType', occupancyType,
+            'condominiumCoverageTypeCode', condominiumCoverageTypeCode, 'policyEffectiveDate', policyEffectiveDate,
+            'policyTerminationDate', policyTerminationDate) AS VARCHAR)) AS series_signature,
+        sha256(CAST(json_object('censusGeoid', censusGeoid, 'mapPanelNumber', mapPanelNumber,
+            'mapPanelSuffix', mapPanelSuffix) AS VARCHAR)) AS geo_group_series,
+        sha256(CAST(json_object('reportedZipCode', reportedZipCode, 'censusGeoid', censusGeoid) AS VARCHAR))
+            AS splitting_hash,
+        sha256(CAST(json_object('propertyState', propertyState, 'communityName', communityName,
+            'originalNBDate', originalNBDate, 'preFIRMIndicator', preFIRMIndicator, 'construction', construction,
+            'foundationType', foundationType, 'mapPanelNumber', mapPanelNumber,
+            'mapPanelSuffix', mapPanelSuffix) AS VARCHAR)) AS holder_context,
+        sha256(CAST(json_object('originalConstructionDate', originalConstructionDate,
+            'reportedZipCode', reportedZipCode, 'originalNBDate', originalNBDate,
+            'policyEffectiveDate', policyEffectiveDate, 'policyTerminationDate', policyTerminationDate,
+            'censusGeoid', censusGeoid, 'mapPanelNumber', mapPanelNumber,
+            'mapPanelSuffix', mapPanelSuffix) AS VARCHAR)) AS parent_signature
+    FROM typed
+)
+"""
+
+POLICY_SIGNATURES_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+SELECT DISTINCT id, series_signature, geo_group_series, splitting_hash, holder_context, parent_signature
+FROM signed WHERE id IS NOT NULL
+"""
+
+SERIES_SIZE_STATS_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+, sizes AS (SELECT count(*) AS size FROM signed GROUP BY series_signature, geo_group_series)
+SELECT count(*) AS groups, avg(size) AS avg_size, max(size) AS max_size FROM sizes
+"""
+
+SERIES_IN_SEVERAL_GROUPS_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+, one_per_id AS (SELECT DISTINCT id, series_signature, geo_group_series FROM signed WHERE id IS NOT NULL)
+SELECT series_signature, count(DISTINCT geo_group_series) AS geo_groups, count(*) AS "rows"
+FROM one_per_id GROUP BY series_signature HAVING count(DISTINCT geo_group_series) > 1
+"""

@@ -22,6 +22,9 @@ def checked_jobs() -> dict:
         "surname_thresholds": (prep_jobs.surname_thresholds, prep_jobs.SURNAME_THRESHOLDS_SQL),
         "address_pool": (prep_jobs.address_pool, prep_jobs.ADDRESS_POOL_SQL),
         "weighted_name_pool": (prep_jobs.weighted_name_pool, prep_jobs.NAME_POOL_SQL),
+        "policy_signatures": (prep_jobs.policy_signatures, prep_jobs.POLICY_SIGNATURES_SQL),
+        "series_stats": (prep_jobs.series_stats, prep_jobs.SERIES_SIZE_STATS_SQL),
+        "check_series_dependency": (prep_jobs.check_series_dependency, prep_jobs.SERIES_IN_SEVERAL_GROUPS_SQL),
     }
 
 
