@@ -21,6 +21,7 @@ pages stored as files).
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tidemark.session import run_dir
@@ -109,6 +111,12 @@ class PagedJsonSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the source; its classes travel to the executors by value.
+
+    Python data sources are pickled by module reference unless told
+    otherwise, which would require this package on every executor's path.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedJsonSource)
 
 
