@@ -20,14 +20,15 @@ from tidemark.operators.joins import bounded_broadcast, bucketed_row_number, buc
 CTX = "holder_context"
 
 
-def holder_rollup(policies: DataFrame) -> DataFrame:
-    """One holder per context with counts, ZIPs, unit counts, signals, state and first effective date.
+def holder_summary(policies: DataFrame) -> DataFrame:
+    """One holder per context with its counts, ZIPs, signals, state, first effective date and largest unit count.
 
-    Unit counts are first counted per (holder, value) map-side and then
-    expanded in order, so the shuffle carries one row per distinct value.
+    Every figure is a bounded aggregate, so a holder owning a large share of
+    all policies stays one small row; jobs that only need the largest unit
+    count read ``max_policy_count`` instead of the per-policy list.
     """
     p = policies if "coverage_signal" in policies.columns else policies.withColumn("coverage_signal", coverage_signal())
-    base = p.groupBy(CTX).agg(
+    return p.groupBy(CTX).agg(
         F.count("id").alias("policy_ids_count"),
         F.sort_array(F.collect_set("reportedZipCode")).alias("reported_zip_codes"),
         F.sort_array(F.collect_set("primaryResidenceIndicator")).alias("primary_residence_flags"),
@@ -35,12 +36,24 @@ def holder_rollup(policies: DataFrame) -> DataFrame:
         F.min("propertyState").alias("property_state"),
         F.min("policyEffectiveDate").alias("first_policy_effective"),
         F.count_distinct("originalConstructionDate").alias("construction_dates_count"),
+        F.max("policyCount").alias("max_policy_count"),
     )
+
+
+def holder_rollup(policies: DataFrame) -> DataFrame:
+    """The holder summary plus ``policy_counts``, every non-NULL unit count of the holder in ascending order.
+
+    Unit counts are first counted per (holder, value) map-side and then
+    expanded in order, so the shuffle carries one row per distinct value.
+    The list has one element per policy by definition; workflows use
+    :func:`holder_summary` where they need only its maximum.
+    """
+    p = policies if "coverage_signal" in policies.columns else policies.withColumn("coverage_signal", coverage_signal())
     counts = p.where(F.col("policyCount").isNotNull()).groupBy(CTX, "policyCount").agg(F.count("*").alias("_n")) \
         .groupBy(CTX).agg(F.sort_array(F.collect_list(F.struct("policyCount", "_n"))).alias("_vc"))
     expanded = counts.select(CTX, F.flatten(F.transform(
         "_vc", lambda x: F.array_repeat(x["policyCount"], x["_n"].cast("int")))).alias("policy_counts"))
-    return base.join(expanded, CTX, "left").select(
+    return holder_summary(p).join(expanded, CTX, "left").select(
         CTX, "policy_ids_count", "reported_zip_codes", F.size("reported_zip_codes").cast("bigint").alias("zip_count"),
         F.coalesce("policy_counts", F.array().cast("array<int>")).alias("policy_counts"),
         "primary_residence_flags", "coverage_signals", "property_state", "first_policy_effective",
@@ -75,7 +88,8 @@ def classify_holder(signals: DataFrame) -> DataFrame:
 
 
 def split_single_multi(rollup: DataFrame) -> DataFrame:
-    m = F.array_max("policy_counts")
+    """Holders with a unit count, classed single (largest count 1) or multi; takes a summary or a rollup."""
+    m = F.col("max_policy_count") if "max_policy_count" in rollup.columns else F.array_max("policy_counts")
     return rollup.select(CTX, m.alias("max_policy_count")).where(F.col("max_policy_count") >= 1).withColumn(
         "unit_class", F.when(F.col("max_policy_count") == 1, "single").otherwise("multi"))
 

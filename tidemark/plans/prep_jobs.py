@@ -201,12 +201,12 @@ def classify_holder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_single_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.split_single_multi(holder_rollup(spark, data_dir))
+    return enrich.split_single_multi(enrich.holder_summary(_holder_rows(spark, data_dir)))
 
 
 def _demographics(spark: SparkSession, data_dir: str):
     rows = _holder_rows(spark, data_dir)
-    rollup = enrich.holder_rollup(rows)
+    rollup = enrich.holder_summary(rows)
     classes = enrich.classify_holder(enrich.holder_signals(rows))
     return enrich.assign_demographics(rollup, classes, enrich.split_single_multi(rollup)), rollup
 
@@ -253,7 +253,7 @@ def _enrichment_steps(spark: SparkSession, data_dir: str, stage_dir: str | None
         return parquet_stage(df, f"{stage_dir}/{name}") if stage_dir else df
 
     rows = _holder_rows(spark, data_dir)
-    rollup = stage(enrich.holder_rollup(rows), "holder_rollup")
+    rollup = stage(enrich.holder_summary(rows), "holder_summary")
     classes = stage(enrich.classify_holder(enrich.holder_signals(rows)), "holder_types")
     demo = stage(enrich.assign_demographics(rollup, classes, enrich.split_single_multi(rollup)), "demographics")
     names = stage(enrich.name_ranges(read_table(spark, data_dir, "given_names")), "name_pool")
