@@ -420,7 +420,8 @@ WITH typed AS (
     SELECT id, reportedZipCode, censusGeoid, CAST(occupancyType AS SMALLINT) AS occupancyType,
            rolloverTransferCode, condominiumCoverageTypeCode, mapPanelNumber, mapPanelSuffix, propertyState,
            communityName, preFIRMConstructionIndicator AS preFIRMIndicator, construction,
-           CAST(foundationType AS SMALLINT) AS foundationType,
+           CAST(foundationType AS SMALLINT) AS foundationType, policyCount, primaryResidenceIndicator,
+           nonProfitIndicator, smallBusinessIndicatorBuilding, houseOfWorshipIndicator,
            CAST(try_strptime(regexp_replace(originalNBDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE)
                AS originalNBDate,
            CAST(try_strptime(regexp_replace(originalConstructionDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z')
@@ -432,7 +433,7 @@ WITH typed AS (
     FROM policy_feed
 ),
 signed AS (
-    SELECT id,
+    SELECT typed.*,
         sha256(CAST(json_object('originalConstructionDate', originalConstructionDate,
             'reportedZipCode', reportedZipCode, 'rolloverTransferCode', rolloverTransferCode,
             'originalNBDate', originalNBDate, 'occupancyType', occupancyType,
@@ -470,3 +471,29 @@ SERIES_IN_SEVERAL_GROUPS_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
 SELECT series_signature, count(DISTINCT geo_group_series) AS geo_groups, count(*) AS "rows"
 FROM one_per_id GROUP BY series_signature HAVING count(DISTINCT geo_group_series) > 1
 """
+
+TOP_SERIES_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+, sizes AS (SELECT series_signature, geo_group_series, count(*) AS size FROM signed
+            GROUP BY series_signature, geo_group_series)
+SELECT CAST(row_number() OVER (ORDER BY size DESC, series_signature, geo_group_series) AS INTEGER) AS "rank",
+       series_signature, geo_group_series, size
+FROM sizes ORDER BY size DESC, series_signature, geo_group_series LIMIT 20
+"""
+
+ROLLOVER_CODES_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+SELECT parent_signature, count(*) AS rows_count,
+       count(DISTINCT coalesce(rolloverTransferCode, '__NULL__')) AS n_rollover_codes,
+       list_sort(list(DISTINCT coalesce(rolloverTransferCode, '__NULL__'))) AS rollover_codes
+FROM signed GROUP BY parent_signature
+"""
+
+HOLDER_SIGNALS_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+SELECT holder_context,
+       coalesce(bool_or(condominiumCoverageTypeCode IN ('A', 'H', 'L')), false) AS has_condo_association_signal,
+       coalesce(bool_or(nonProfitIndicator), false) AS has_non_profit_signal,
+       coalesce(bool_or(smallBusinessIndicatorBuilding), false) AS has_small_business_signal,
+       coalesce(bool_or(houseOfWorshipIndicator), false) AS has_religious_signal,
+       count(DISTINCT reportedZipCode) FILTER (WHERE primaryResidenceIndicator) AS primary_zip_count,
+       count(DISTINCT reportedZipCode) FILTER (WHERE primaryResidenceIndicator) > 2 AS primary_residence_conflict
+FROM signed GROUP BY holder_context
+"""

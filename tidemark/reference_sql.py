@@ -25,6 +25,9 @@ def checked_jobs() -> dict:
         "policy_signatures": (prep_jobs.policy_signatures, prep_jobs.POLICY_SIGNATURES_SQL),
         "series_stats": (prep_jobs.series_stats, prep_jobs.SERIES_SIZE_STATS_SQL),
         "check_series_dependency": (prep_jobs.check_series_dependency, prep_jobs.SERIES_IN_SEVERAL_GROUPS_SQL),
+        "top_series": (prep_jobs.top_series, prep_jobs.TOP_SERIES_SQL),
+        "rollover_codes": (prep_jobs.rollover_codes, prep_jobs.ROLLOVER_CODES_SQL),
+        "holder_signals": (prep_jobs.holder_signals, prep_jobs.HOLDER_SIGNALS_SQL),
     }
 
 
