@@ -497,3 +497,35 @@ SELECT holder_context,
        count(DISTINCT reportedZipCode) FILTER (WHERE primaryResidenceIndicator) > 2 AS primary_residence_conflict
 FROM signed GROUP BY holder_context
 """
+
+LINKABLE_RECORDS_SQL = """
+WITH typed AS (
+    SELECT 'policy' AS feed, id, reportedZipCode, CAST(occupancyType AS SMALLINT) AS occupancyType,
+           CAST(try_strptime(regexp_replace(originalNBDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE)
+               AS originalNBDate,
+           preFIRMConstructionIndicator AS preFIRMIndicator,
+           CAST(try_strptime(regexp_replace(policyEffectiveDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE)
+               AS term_start,
+           CAST(try_strptime(regexp_replace(policyTerminationDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE)
+               AS term_end,
+           NULL::DATE AS loss
+    FROM policy_feed
+    UNION ALL
+    SELECT 'claim', id, reportedZipCode, CAST(occupancyType AS SMALLINT),
+           CAST(try_strptime(regexp_replace(originalNBDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE),
+           preFIRMIndicator, NULL::DATE, NULL::DATE,
+           CAST(try_strptime(regexp_replace(dateOfLoss, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE)
+    FROM claim_feed
+),
+text_of AS (
+    SELECT *, list_transform([CAST(reportedZipCode AS VARCHAR), CAST(occupancyType AS VARCHAR),
+                              CAST(originalNBDate AS VARCHAR), CAST(preFIRMIndicator AS VARCHAR)],
+                             lambda v: lower(trim(v))) AS block
+    FROM typed
+)
+SELECT DISTINCT feed, id FROM text_of
+WHERE id IS NOT NULL
+  AND list_bool_and(list_transform(block, lambda v: v IS NOT NULL AND v <> '' AND v NOT IN ('null', 'na', 'unknown')
+        AND NOT regexp_full_match(v, 'currently\\s+unavailable') AND NOT regexp_full_match(v, 'not\\s+applicable')))
+  AND CASE feed WHEN 'policy' THEN term_start < term_end ELSE loss IS NOT NULL END
+"""

@@ -28,6 +28,7 @@ def checked_jobs() -> dict:
         "top_series": (prep_jobs.top_series, prep_jobs.TOP_SERIES_SQL),
         "rollover_codes": (prep_jobs.rollover_codes, prep_jobs.ROLLOVER_CODES_SQL),
         "holder_signals": (prep_jobs.holder_signals, prep_jobs.HOLDER_SIGNALS_SQL),
+        "link_eligibility": (prep_jobs.link_eligibility, prep_jobs.LINKABLE_RECORDS_SQL),
     }
 
 
