@@ -259,7 +259,7 @@ def portfolio_wide_export(spark: SparkSession, data_dir: str, out_path: str | No
         t for e in ins.EXTENSIONS for t in (e.sqlserver_topic, e.oracle_topic)))
     link = identity.policy_holder_link(tables["policy"], identity_links(spark, data_dir))
     base = marts.policy_enriched(tables["policy"], link)
-    wide, _checks = marts.portfolio_wide(base, {e.entity: tables[e.entity] for e in ins.EXTENSIONS})
+    wide, _ = marts.portfolio_wide(base, {e.entity: tables[e.entity] for e in ins.EXTENSIONS})
     path = out_path or f"{run_dir(spark, 'portfolio_export')}/portfolio.parquet"
     return single_file_parquet(wide, path)
 
