@@ -529,3 +529,31 @@ WHERE id IS NOT NULL
         AND NOT regexp_full_match(v, 'currently\\s+unavailable') AND NOT regexp_full_match(v, 'not\\s+applicable')))
   AND CASE feed WHEN 'policy' THEN term_start < term_end ELSE loss IS NOT NULL END
 """
+
+# The category names below are the feed's published code meanings, listed in code order.
+CODE_CATEGORIES_SQL = """
+SELECT id,
+       CASE CAST(occupancyType AS INTEGER)
+           WHEN 1 THEN 'SINGLE_FAMILY_RESIDENTIAL' WHEN 11 THEN 'SINGLE_FAMILY_RESIDENTIAL'
+           WHEN 2 THEN 'SMALL_MULTI_UNIT_RESIDENTIAL' WHEN 12 THEN 'SMALL_MULTI_UNIT_RESIDENTIAL'
+           WHEN 3 THEN 'MULTI_UNIT_RESIDENTIAL' WHEN 13 THEN 'MULTI_UNIT_RESIDENTIAL'
+           WHEN 4 THEN 'NON_RESIDENTIAL' WHEN 18 THEN 'NON_RESIDENTIAL'
+           WHEN 6 THEN 'NON_RESIDENTIAL_BUSINESS' WHEN 14 THEN 'RESIDENTIAL_MANUFACTURED_HOME'
+           WHEN 15 THEN 'CONDO_ASSOCIATION' WHEN 16 THEN 'RESIDENTIAL_UNIT'
+           WHEN 17 THEN 'NON_RESIDENTIAL_MANUFACTURED' WHEN 19 THEN 'NON_RESIDENTIAL_UNIT' END AS occupancy_category,
+       CASE condominiumCoverageTypeCode
+           WHEN 'N' THEN 'NON_CONDO' WHEN 'U' THEN 'UNIT_LEVEL_COVERAGE' WHEN 'A' THEN 'ASSOCIATION_COVERAGE'
+           WHEN 'H' THEN 'MASTER_POLICY' WHEN 'L' THEN 'MASTER_POLICY' END AS condo_coverage_category,
+       CASE WHEN condominiumCoverageTypeCode = 'N' THEN 'NON_CONDO_SIGNAL'
+            WHEN condominiumCoverageTypeCode = 'U' THEN 'UNIT_LEVEL_SIGNAL'
+            WHEN condominiumCoverageTypeCode IN ('A', 'H', 'L') THEN 'CONDO_ASSOCIATION_SIGNAL'
+            ELSE 'UNKNOWN' END AS coverage_signal,
+       list_extract(['RESIDENTIAL_MAIN', 'RESIDENTIAL_GUEST', 'AUXILIARY_STRUCTURE', 'AGRICULTURAL', 'WAREHOUSE',
+                     'RECREATIONAL_STRUCTURE', 'STORAGE_STRUCTURE', 'OTHER', 'AGRICULTURAL', 'MULTI_UNIT_BUILDING',
+                     'MULTI_UNIT_UNIT', 'COOPERATIVE_BUILDING', 'COOPERATIVE_UNIT', 'COMMERCIAL_BUILDING',
+                     'CONDO_BUILDING', 'CONDO_UNIT', 'RELIGIOUS_BUILDING', 'MANUFACTURED_HOME', 'TRAVEL_TRAILER',
+                     'TOWNHOUSE_ROWHOUSE'],
+                    CASE WHEN buildingDescriptionCode BETWEEN 1 AND 20 THEN CAST(buildingDescriptionCode AS INTEGER)
+                    END) AS building_category
+FROM policy_feed
+"""

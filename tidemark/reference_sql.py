@@ -29,6 +29,7 @@ def checked_jobs() -> dict:
         "rollover_codes": (prep_jobs.rollover_codes, prep_jobs.ROLLOVER_CODES_SQL),
         "holder_signals": (prep_jobs.holder_signals, prep_jobs.HOLDER_SIGNALS_SQL),
         "link_eligibility": (prep_jobs.link_eligibility, prep_jobs.LINKABLE_RECORDS_SQL),
+        "code_categories": (prep_jobs.code_categories, prep_jobs.CODE_CATEGORIES_SQL),
     }
 
 
