@@ -557,3 +557,24 @@ SELECT id,
                     END) AS building_category
 FROM policy_feed
 """
+
+TYPED_CLAIMS_SQL = """
+SELECT id, reportedZipCode, censusGeoid, CAST(occupancyType AS SMALLINT) AS occupancyType,
+       CAST(try_strptime(regexp_replace(originalNBDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE) AS originalNBDate,
+       preFIRMIndicator,
+       CAST(try_strptime(regexp_replace(originalConstructionDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE) AS originalConstructionDate,
+       CAST(latitude AS DECIMAL(9, 1)) AS latitude, CAST(longitude AS DECIMAL(9, 1)) AS longitude,
+       CAST(totalBuildingInsuranceCoverage AS DECIMAL(20, 4)) AS totalBuildingInsuranceCoverage,
+       CAST(policyCount AS INTEGER) AS policyCount, ratedFloodZone, floodZoneCurrent,
+       CAST(try_strptime(regexp_replace(dateOfLoss, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE) AS dateOfLoss,
+       CAST(try_strptime(regexp_replace(openDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS DATE) AS openDate,
+       CAST(yearOfLoss AS SMALLINT) AS yearOfLoss,
+       CAST(amountPaidOnBuildingClaim AS DECIMAL(20, 4)) AS amountPaidOnBuildingClaim,
+       CAST(amountPaidOnContentsClaim AS DECIMAL(20, 4)) AS amountPaidOnContentsClaim,
+       CAST(netBuildingPaymentAmount AS DECIMAL(20, 4)) AS netBuildingPaymentAmount,
+       CAST(netContentsPaymentAmount AS DECIMAL(20, 4)) AS netContentsPaymentAmount,
+       CAST(netIccPaymentAmount AS DECIMAL(20, 4)) AS netIccPaymentAmount,
+       causeOfDamage, state,
+       try_strptime(regexp_replace(asOfDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS asOfDate
+FROM claim_feed
+"""

@@ -30,6 +30,7 @@ def checked_jobs() -> dict:
         "holder_signals": (prep_jobs.holder_signals, prep_jobs.HOLDER_SIGNALS_SQL),
         "link_eligibility": (prep_jobs.link_eligibility, prep_jobs.LINKABLE_RECORDS_SQL),
         "code_categories": (prep_jobs.code_categories, prep_jobs.CODE_CATEGORIES_SQL),
+        "normalize_claim_types": (prep_jobs.normalize_claim_types, prep_jobs.TYPED_CLAIMS_SQL),
     }
 
 
