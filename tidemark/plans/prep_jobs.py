@@ -578,3 +578,29 @@ SELECT id, reportedZipCode, censusGeoid, CAST(occupancyType AS SMALLINT) AS occu
        try_strptime(regexp_replace(asOfDate, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%g%z') AS asOfDate
 FROM claim_feed
 """
+
+_SPLIT_LABELS_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+, group_sizes AS (SELECT splitting_hash, count(*) AS rows_count FROM signed GROUP BY splitting_hash),
+running AS (
+    SELECT splitting_hash, rows_count,
+           sum(rows_count) OVER (ORDER BY splitting_hash ROWS UNBOUNDED PRECEDING) AS accumulative_rows_sum,
+           sum(rows_count) OVER () AS total
+    FROM group_sizes
+),
+labelled AS (
+    SELECT s.id, s.splitting_hash, s.series_signature, s.geo_group_series, r.rows_count, r.accumulative_rows_sum,
+           CASE WHEN r.accumulative_rows_sum <= 0.70 * r.total THEN 'SQLSERVER' ELSE 'ORACLE' END AS source_system
+    FROM signed s JOIN running r ON s.splitting_hash = r.splitting_hash
+)
+"""
+
+SPLIT_LABELS_SQL = _SPLIT_LABELS_SQL + """
+SELECT id, splitting_hash, rows_count, accumulative_rows_sum, source_system FROM labelled
+"""
+
+SPLIT_OVERLAP_SQL = _SPLIT_LABELS_SQL + """
+SELECT (SELECT count(*) FROM (SELECT series_signature FROM labelled GROUP BY series_signature
+                              HAVING count(DISTINCT source_system) = 2)) AS overlapping_series,
+       (SELECT count(*) FROM (SELECT geo_group_series FROM labelled GROUP BY geo_group_series
+                              HAVING count(DISTINCT source_system) = 2)) AS overlapping_geo_groups
+"""

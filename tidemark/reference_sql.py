@@ -31,6 +31,8 @@ def checked_jobs() -> dict:
         "link_eligibility": (prep_jobs.link_eligibility, prep_jobs.LINKABLE_RECORDS_SQL),
         "code_categories": (prep_jobs.code_categories, prep_jobs.CODE_CATEGORIES_SQL),
         "normalize_claim_types": (prep_jobs.normalize_claim_types, prep_jobs.TYPED_CLAIMS_SQL),
+        "group_preserving_split": (prep_jobs.group_preserving_split, prep_jobs.SPLIT_LABELS_SQL),
+        "split_key_overlap": (prep_jobs.split_key_overlap, prep_jobs.SPLIT_OVERLAP_SQL),
     }
 
 
