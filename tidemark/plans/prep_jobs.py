@@ -604,3 +604,18 @@ SELECT (SELECT count(*) FROM (SELECT series_signature FROM labelled GROUP BY ser
        (SELECT count(*) FROM (SELECT geo_group_series FROM labelled GROUP BY geo_group_series
                               HAVING count(DISTINCT source_system) = 2)) AS overlapping_geo_groups
 """
+
+ROLLOVER_SHAPES_SQL = _TYPED_POLICY_SIGNATURE_INPUT_SQL + """
+, per_parent AS (
+    SELECT parent_signature, count(*) FILTER (WHERE rolloverTransferCode = 'N') AS n_count,
+           count(*) FILTER (WHERE rolloverTransferCode = 'R') AS r_count
+    FROM signed GROUP BY parent_signature
+),
+shapes AS (
+    SELECT n_count, r_count, count(*) AS parents FROM per_parent
+    WHERE n_count >= 1 AND r_count >= 1 GROUP BY n_count, r_count
+)
+SELECT CAST(row_number() OVER (ORDER BY parents DESC, n_count, r_count) AS INTEGER) AS "rank",
+       n_count, r_count, parents
+FROM shapes ORDER BY parents DESC, n_count, r_count LIMIT 100
+"""

@@ -27,6 +27,7 @@ def checked_jobs() -> dict:
         "check_series_dependency": (prep_jobs.check_series_dependency, prep_jobs.SERIES_IN_SEVERAL_GROUPS_SQL),
         "top_series": (prep_jobs.top_series, prep_jobs.TOP_SERIES_SQL),
         "rollover_codes": (prep_jobs.rollover_codes, prep_jobs.ROLLOVER_CODES_SQL),
+        "rollover_shapes": (prep_jobs.rollover_shapes, prep_jobs.ROLLOVER_SHAPES_SQL),
         "holder_signals": (prep_jobs.holder_signals, prep_jobs.HOLDER_SIGNALS_SQL),
         "link_eligibility": (prep_jobs.link_eligibility, prep_jobs.LINKABLE_RECORDS_SQL),
         "code_categories": (prep_jobs.code_categories, prep_jobs.CODE_CATEGORIES_SQL),
