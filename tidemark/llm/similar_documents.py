@@ -271,17 +271,11 @@ def _in_block_pairs(members: DataFrame, like: Similarity) -> DataFrame:
     return dealt.mapInArrow(run, _FOUND)
 
 
-def similar_documents(df: DataFrame, text: str = "text", like: Similarity = Similarity()) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` for every row of ``df``.
-
-    ``class_id`` is the least ``doc_id`` of the documents that are connected by
-    links, ``n_links`` the number of other rows that share at least ``like.least``
-    of their word runs with this one. A text of fewer words than a run is one
-    run. Null and blank texts are linked to nothing; their ``class_id`` is their
-    own ``doc_id``.
-    """
+def _grouped(df: DataFrame, text: str, like: Similarity) -> DataFrame:
+    """``doc_id``, ``text_key`` (a hash of the text), ``group``, ``class_id`` and ``n_links`` for every row of ``df``."""
     fields = [T.StructField("set_key", T.BinaryType()), T.StructField("signature", T.BinaryType())]
-    described = stored(add_columns(df.select("doc_id", F.col(text).alias("text")), "text", lambda t: _describe(t, like), fields,
+    keyed = df.select("doc_id", F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+    described = stored(add_columns(keyed, "text", lambda t: _describe(t, like), fields,
                                    drop=("text",)), "described")
     classes = (described.where(F.col("set_key").isNotNull()).groupBy("set_key")
                .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")))
@@ -311,10 +305,41 @@ def similar_documents(df: DataFrame, text: str = "text", like: Similarity = Simi
     counts = links.groupBy(F.col("set_key").alias("node")).agg(F.sum("links").alias("links"))
     known = (classes.select(F.col("set_key").alias("key"), "copies", "first_id")
              .join(groups.join(least, "group").join(counts, "node"), F.col("key") == F.col("node"), "left")
-             .select("key", F.coalesce("least_id", "first_id").alias("class_id"),
+             .select("key", F.coalesce("group", "key").alias("group"), F.coalesce("least_id", "first_id").alias("class_id"),
                      (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
     return (described.join(known, F.col("set_key") == F.col("key"), "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+            .select("doc_id", "text_key", "group", F.coalesce("class_id", "doc_id").alias("class_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def similar_documents(df: DataFrame, text: str = "text", like: Similarity = Similarity()) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``n_links`` for every row of ``df``.
+
+    ``class_id`` is the least ``doc_id`` of the documents that are connected by
+    links, ``n_links`` the number of other rows that share at least ``like.least``
+    of their word runs with this one. A text of fewer words than a run is one
+    run. Null and blank texts are linked to nothing; their ``class_id`` is their
+    own ``doc_id``.
+    """
+    return _grouped(df, text, like).select("doc_id", "class_id", "n_links")
+
+
+def keep_one_of_each(df: DataFrame, like: Similarity = Similarity()) -> DataFrame:
+    """The rows of ``df`` (``doc_id``, ``text`` and others) without all but one of each group of similar documents.
+
+    The one with the least ``doc_id`` stays, of several the one with the least
+    hash of its text. Documents without words are in no group and stay.
+    """
+    grouped = _grouped(df, "text", like)
+    linked = F.col("n_links") > 0
+    firsts = grouped.where(linked).groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    chosen = (grouped.where(~linked).select("doc_id", "text_key").distinct().withColumn("single", F.lit(False))
+              .unionByName(firsts.withColumn("single", F.lit(True)))
+              .select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"), "single"))
+    rows = df.select(F.struct(*df.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
+    joined = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")))
+    repeats = joined.where("single").dropDuplicates(["doc_id", "text_key"])
+    return joined.where("NOT single").select("row.*").unionByName(repeats.select("row.*"))
 
 
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
