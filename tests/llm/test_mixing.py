@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tidemark.llm.mixing import mix_sources, training_order
+from tidemark.llm.mixing import mix_documents, mix_sources, training_order
 
 
 def _targets(sizes):
@@ -38,3 +38,10 @@ def test_mix_meets_the_targets(spark):
     assert early("a") > 0.53 and early("d") < 0.45
     assert sorted(map(str, mix_sources(df).collect())) == sorted(map(str, mixed))
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_documents_keep_their_columns(odd_documents):
+    rows = mix_documents(odd_documents.selectExpr("*", "1 AS positions", "'x' AS row")).collect()
+    # All sources together take one and a half times their words, so with one source every text is taken.
+    assert {r["text"] for r in rows} == {r["text"] for r in odd_documents.collect() if (r["text"] or "").strip(" \n\t")}
+    assert all(r["source"] == "mine" and 1 <= len(r["positions"]) <= 2 and r["row"] == "x" for r in rows)

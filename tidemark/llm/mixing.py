@@ -103,6 +103,21 @@ def mix_sources(df: DataFrame, schedules: list[list[tuple[float, float]]] = SCHE
             .select("row.*", "source_size", "target", positions.alias("positions")))
 
 
+def mix_documents(df: DataFrame) -> DataFrame:
+    """``df`` (``doc_id``, ``source``, ``text`` and others) with ``positions`` by the number of words of each text.
+
+    Only ids and sizes pass through the mix; texts are joined to the result
+    once. Rows that repeat ``doc_id``, source and text are taken together.
+    """
+    key = ["doc_id", "source", "text_key"]
+    sizes = df.select("doc_id", "source", F.xxhash64("text").alias("text_key"), word_count().alias("size"))
+    sizes = stored(sizes.groupBy(*key).agg(F.sum("size").alias("size")), "document-sizes")
+    mixed = stored(mix_sources(sizes).where(F.size("positions") > 0).select(F.struct(*key).alias("of"), "positions"), "positions")
+    rows = df.select(F.struct(*df.columns).alias("row"), F.struct("doc_id", "source", F.xxhash64("text").alias("text_key")).alias("key"))
+    kept = [F.col("row")[c].alias(c) for c in df.columns if c.lower() != "positions"]
+    return rows.join(mixed, F.col("key") == F.col("of")).select(*kept, "positions")
+
+
 def training_order(mixed: DataFrame) -> DataFrame:
     """One row for each time a document is taken, sorted by ``position``."""
     return (mixed.withColumn("position", F.explode("positions")).drop("positions")
