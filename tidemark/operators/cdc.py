@@ -129,7 +129,9 @@ def latest_state(events: DataFrame, keys: Sequence[str] = ("source_system", "top
 
 def live_keys(events: DataFrame) -> DataFrame:
     """The contract view of :func:`latest_state`."""
-    return latest_state(events).select(
+    # Images and source metadata are dropped first, so they are never shuffled.
+    narrow = events.select("source_system", "topic", "pk", "op", "partition", "offset", "kafka_timestamp")
+    return latest_state(narrow).select(
         "source_system", "topic", "pk", "op", "partition", "offset", "kafka_timestamp"
     )
 
@@ -219,26 +221,40 @@ def schema_inventory(bronze: DataFrame, sqlserver_prefix: str = ins.SQLSERVER_SY
     )
 
 
-def _field_shape(f: Column) -> Column:
-    return F.struct(f.getField("field").alias("field"), f.getField("type").alias("type"),
-                    f.getField("name").alias("name"), f.getField("parameters")["scale"].alias("scale"))
+DECLARATION = ("source_column", "connect_type", "logical_type", "decimal_scale", "decimal_precision")
+
+
+def _declaration(f: Column) -> Column:
+    parameters = f.getField("parameters")
+    values = (f.getField("field"), f.getField("type"), f.getField("name"), parameters["scale"],
+              parameters["connect.decimal.precision"])
+    return F.struct(*[v.alias(n) for v, n in zip(values, DECLARATION)])
 
 
 def schema_drift(bronze: DataFrame) -> DataFrame:
-    """Topics whose events declare more than one after-schema: one row per distinct schema."""
+    """Columns and types that some events of a topic declare and others lack, and when they were in use.
+
+    Events are counted by their whole set of declarations first, of which a
+    topic has few, so only those sets are taken apart.
+    """
     env = F.from_json(F.col("value_raw").cast("string"), ENVELOPE_SCHEMA)
-    sigs = (
-        bronze.where(F.col("value_raw").isNotNull())
-        .select("topic", "offset", _after_fields(env).alias("fields"))
-        .where(F.col("fields").isNotNull())
-        .select("topic", "offset", F.sha2(F.to_json(F.transform("fields", _field_shape)), 256)
-                .alias("schema_signature"))
-        .groupBy("topic", "schema_signature")
-        .agg(F.count("*").alias("events"), F.min("offset").alias("first_offset"),
-             F.max("offset").alias("last_offset"))
-    )
-    variants = sigs.groupBy("topic").agg(F.count("*").alias("schema_versions"))
-    return sigs.join(variants.where("schema_versions > 1"), "topic")
+    events = (distinct_positions(bronze.select(*POSITION, "kafka_timestamp", "value_raw"))
+              .select("topic", "kafka_timestamp", env.alias("env")).where(F.col("env.schema").isNotNull())
+              .select("topic", "kafka_timestamp", F.coalesce(_after_fields(F.col("env")), F.array()).alias("fields")))
+    sets = (events.select("topic", "kafka_timestamp", F.array_sort(F.array_distinct(F.transform("fields", _declaration))).alias("declared"))
+            .groupBy("topic", "declared").agg(F.count("*").alias("n"), F.min("kafka_timestamp").alias("first"),
+                                              F.max("kafka_timestamp").alias("last")))
+    totals = sets.groupBy("topic").agg(F.sum("n").alias("topic_events"))
+    partial = (sets.select("topic", "n", "first", "last", F.explode("declared").alias("d")).groupBy("topic", "d")
+               .agg(F.sum("n").alias("events"), F.min("first").alias("first_seen_at"), F.max("last").alias("last_seen_at"))
+               .join(totals, "topic").where("events < topic_events"))
+    current = newest_schemas(bronze).select("topic", F.explode(F.array_distinct(F.transform("fields", _declaration))).alias("d")) \
+        .withColumn("now", F.lit(True))
+    return partial.join(current, ["topic", "d"], "left").select(
+        F.when(F.col("topic").startswith(ins.SQLSERVER_SYSTEM_PREFIX), F.lit(ins.SQLSERVER))
+        .otherwise(F.lit(ins.ORACLE)).alias("source_system"),
+        "topic", "d.*", "events", "topic_events", "first_seen_at", "last_seen_at",
+        F.coalesce("now", F.lit(False)).alias("is_current"))
 
 
 def inventory_summary(inventory: DataFrame) -> DataFrame:
@@ -271,6 +287,15 @@ def cdc_tail(bronze: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def batch_records(bronze: DataFrame) -> DataFrame:
+    """Every stored record with its key, operation and source, for smoke checks; nothing is left out."""
+    p = F.from_json(F.col("value_raw").cast("string"), PAYLOAD_SCHEMA).getField("payload")
+    return bronze.select(
+        "topic", "partition", "offset", "kafka_timestamp", F.hex("key_raw").alias("key_hex"), p.getField("op").alias("op"),
+        p.getField("source").getField("connector").alias("connector"), p.getField("source").getField("table").alias("source_table"),
+        *[F.coalesce(p.getField(i).isNotNull(), F.lit(False)).alias(f"has_{i}") for i in ("before", "after")])
+
+
 def exactly_once_report(bronze: DataFrame) -> DataFrame:
     """Per (topic, partition): rows, distinct and repeated positions, extra rows, tombstones."""
     per_pos = bronze.groupBy(*POSITION).agg(

@@ -150,7 +150,9 @@ def silver_private_client(state: DataFrame, alias_prefixes: Sequence[str] = ("AP
         F.when(ss, _after("PhoneNumber")).alias("phone_number"),
         F.when(ss, decode.epoch_millis_to_timestamp(_after("CreatedAt"))).alias("created_at"),
     )
-    joined = typed.join(holders, typed["holder_id"] == holders["_holder_id"], "left")
+    # Oracle rows carry their context themselves; in the join their NULL ids would all meet in one task.
+    own = typed.where(~ss).withColumns({"_holder_id": F.lit(None).cast("bigint"), "_holder_context": F.lit(None).cast("string")})
+    joined = typed.where(ss).join(holders, F.col("holder_id") == F.col("_holder_id"), "left").unionByName(own)
     ctx = F.when(F.col("source_system") == ins.SQLSERVER, F.col("_holder_context")).otherwise(F.col("_oracle_context"))
     return joined.select(
         canonical_key(F.col("source_system"), ctx).alias("canonical_holder_key"),

@@ -48,12 +48,16 @@ def cdc_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.live_keys(cdc.parse_events(read_bronze(spark, data_dir)))
 
 
-def silver_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.silver_policy(state_of(spark, data_dir, POLICY_TOPICS))
+def silver_policy(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Current policies, replacing the stored table; an empty result leaves it as it was."""
+    policies = silver.silver_policy(state_of(spark, data_dir, POLICY_TOPICS))
+    return table_replace(policies, out_path or f"{run_dir(spark, 'silver')}/policy", refuse_empty=True)
 
 
-def silver_claim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.silver_claim(state_of(spark, data_dir, CLAIM_TOPICS))
+def silver_claim(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Current claims, replacing the stored table; an empty result leaves it as it was."""
+    claims = silver.silver_claim(state_of(spark, data_dir, CLAIM_TOPICS))
+    return table_replace(claims, out_path or f"{run_dir(spark, 'silver')}/claim", refuse_empty=True)
 
 
 def silver_holder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +78,12 @@ def live_policy_cost_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.live_policy_cost(state_of(spark, data_dir, topics, stored=True))
 
 
-def schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.schema_inventory(read_bronze(spark, data_dir))
+def schema_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each topic's current columns, stored with a report of columns that other events declare differently."""
+    out = out_dir or run_dir(spark, "schema_inventory")
+    bronze = read_bronze(spark, data_dir)
+    table_replace(cdc.schema_drift(bronze), f"{out}/schema_drift")
+    return table_replace(cdc.schema_inventory(bronze), f"{out}/inventory")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +91,7 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.inventory_summary(schema_inventory(spark, data_dir))
+    return cdc.inventory_summary(cdc.schema_inventory(read_bronze(spark, data_dir)))
 
 
 def _extension_inputs(spark: SparkSession, data_dir: str, exts):
@@ -147,19 +155,29 @@ def cdc_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.cdc_tail(read_bronze(spark, data_dir))
 
 
-def check_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cdc.exactly_once_report(read_bronze(spark, data_dir))
+def cdc_batch_scan(spark: SparkSession, data_dir: str, topics: tuple[str, ...] | None = None) -> DataFrame:
+    """All records of some topics, from the earliest position to the latest, outside the stream."""
+    return cdc.batch_records(read_bronze(spark, data_dir, topics))
+
+
+def check_exactly_once(spark: SparkSession, data_dir: str, position: tuple[str, int, int] | None = None) -> DataFrame:
+    """Repeats by topic partition; fails if ``position`` (topic, partition, offset) is not stored exactly once."""
+    bronze = read_bronze(spark, data_dir)
+    if position is not None:
+        n = cdc.position_occurrences(bronze, *position).first()["occurrences"]
+        if n != 1:
+            raise ValueError(f"position {position} is stored {n} times")
+    return cdc.exactly_once_report(bronze)
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.offset_gaps(read_bronze(spark, data_dir))
 
 
-def gold_topic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    bronze = read_bronze(spark, data_dir)
-    if bronze.isEmpty():
-        raise ValueError("Bronze log is empty")
-    return cdc.topic_activity(bronze)
+def gold_topic_activity(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Change activity by topic, replacing the stored mart; an empty log leaves it as it was."""
+    activity = cdc.topic_activity(read_bronze(spark, data_dir))
+    return table_replace(activity, out_path or f"{run_dir(spark, 'gold')}/topic_activity", refuse_empty=True)
 
 
 def approx_distinct_keys_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import enrich, feeds, linkage, profile, quality, seed, split
 from tidemark.presets import insurance as ins
 from tidemark.session import run_dir
-from tidemark.sources.sinks import csv_export, parquet_stage
+from tidemark.sources.sinks import csv_export, parquet_stage, rolling_parquet
 from tidemark.sources.tables import read_table
 
 
@@ -157,6 +157,13 @@ def pattern_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample
 
 
+def csv_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every group with differing near-duplicates and the columns that differ, as CSV for manual review."""
+    review = changed_columns(spark, data_dir).select(
+        "geo_group_series", "changed_columns", "changed_columns_count", "n_variants", "pattern_count")
+    return csv_export(review, f"{run_dir(spark, 'review')}/changed_columns.csv")
+
+
 def near_duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variants, melt and scores staged once; summary, patterns and sample from the stored scores."""
     out = run_dir(spark, "near_duplicate_profile")
@@ -227,6 +234,18 @@ def address_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.address_pool(read_table(spark, data_dir, "street_ranges"))
 
 
+def rolling_parquet_sink(spark: SparkSession, data_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Store the address and name pools in files of limited length; one row per pool on what was stored."""
+    pools = {"address": address_pool, "first_name": weighted_name_pool, "surname": surname_thresholds}
+    out, reports = run_dir(spark, "pools"), []
+    for name, pool in pools.items():
+        stored = rolling_parquet(pool(spark, data_dir), f"{out}/{name}", rows_per_file)
+        files = stored.groupBy(F.input_file_name().alias("file")).agg(F.count("*").alias("n"))
+        reports.append(files.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("stored_rows"), F.count("*").alias("file_count"),
+                                 F.coalesce(F.max("n"), F.lit(0)).alias("largest_file_rows")).select(F.lit(name).alias("pool"), "*"))
+    return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+
 def weighted_first_name(spark: SparkSession, data_dir: str) -> DataFrame:
     demo, _ = _demographics(spark, data_dir)
     return enrich.weighted_first_name(demo, read_table(spark, data_dir, "given_names"))

@@ -45,8 +45,10 @@ def silver_from_log(spark: SparkSession, data_dir: str, topics=ins.ALL_TOPICS) -
     return build_silver(state, inventory_rows)
 
 
-def gold_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.entity_counts(silver_from_log(spark, data_dir))
+def gold_entity_counts(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Rows by entity and system, replacing the stored mart; an empty result leaves it as it was."""
+    counts = marts.entity_counts(silver_from_log(spark, data_dir))
+    return table_replace(counts, out_path or f"{run_dir(spark, 'gold')}/entity_counts", refuse_empty=True)
 
 
 def gold_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +135,16 @@ def silver_rebuild_cycle(spark: SparkSession, data_dir: str, out_dir: str | None
     state = cdc.latest_state(cdc.parse_events(bronze))
     stored = table_replace(state, f"{out}/current_state", partition_by=["topic"])
     tables = {name: table_replace(df, f"{out}/silver/{name}") for name, df in build_silver(stored, inventory_rows).items()}
-    table_replace(cdc.topic_activity(bronze), f"{out}/gold/topic_activity")
-    return table_replace(marts.entity_counts(tables), f"{out}/gold/entity_counts")
+    gold = {
+        "topic_activity": cdc.topic_activity(bronze),
+        "clients": marts.gold_clients(tables["holder"], tables["private_client"]),
+        "contracts": marts.gold_contracts(tables["policy_terms"], tables["policy"]),
+        "claims": marts.gold_claims(tables["claim"], tables["policy"]),
+        "financials": marts.gold_financials(tables["premium_financial"], tables["policy"]),
+    }
+    for name, mart in gold.items():
+        table_replace(mart, f"{out}/gold/{name}", refuse_empty=True)
+    return table_replace(marts.entity_counts(tables), f"{out}/gold/entity_counts", refuse_empty=True)
 
 
 # ---- identity ---------------------------------------------------------------------------------
@@ -153,10 +163,14 @@ def validated_pairs(holders: DataFrame, clients: DataFrame) -> DataFrame:
 
 
 def resolve_identity(holders: DataFrame, clients: DataFrame) -> DataFrame:
-    """Links after validating the inputs and invariants; raises without writing on failure."""
+    """Links after validating the inputs and invariants; raises without publishing on failure.
+
+    The links are stored aside once; checks and later steps read that copy.
+    """
     if holders.isEmpty() or clients.isEmpty():
         raise identity.IdentityError("identity inputs are empty")
     links = identity.identity_links(holders, clients, validated_pairs(holders, clients))
+    links = table_replace(links, run_dir(holders.sparkSession, "identity_links"))
     check = identity.identity_checks(holders, clients, links).collect()[0]
     if not check["passed"]:
         raise identity.IdentityError(f"identity checks failed: {check.asDict()}")
@@ -183,6 +197,30 @@ def publish_identity(links: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     return stored_links, stored_canonical
 
 
+def verified_publish(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
+    """Publish the identity tables and measure what was stored, as one row; fails if the counts differ."""
+    if not publish:
+        raise identity.IdentityError("publishing is off")
+    links = resolve_identity(*_identity_inputs(spark, data_dir))
+    systems = F.count_if(F.col("source_system_count") == 2)
+    wanted = identity.single_rows(links.agg(F.count("*").alias("links")), identity.canonical_holders(links).agg(
+        F.count("*").alias("ids"), systems.alias("cross"))).first()
+    stored_links, canonical = publish_identity(links, run_dir(spark, "holder_identity"))
+    counts = identity.single_rows(
+        stored_links.agg(F.count("*").alias("stored_links"),
+                         F.count_distinct("source_system", "holder_context").alias("distinct_link_keys")),
+        canonical.agg(F.count("*").alias("stored_canonical_ids"), systems.alias("stored_cross_system_ids")))
+    same = F.lit(True)
+    for column, n in zip(("stored_links", "stored_canonical_ids", "stored_cross_system_ids"), wanted):
+        same = same & (F.col(column) == n)
+    row = table_replace(counts.select(
+        "stored_links", "stored_canonical_ids", "stored_cross_system_ids", "distinct_link_keys",
+        (same & (F.col("distinct_link_keys") == F.col("stored_links"))).alias("passed")), run_dir(spark, "publish_report"))
+    if not row.first()["passed"]:
+        raise identity.IdentityError(f"published identity tables do not verify: {row.first().asDict()}")
+    return row
+
+
 def holder_identity(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
     holders, clients = _identity_inputs(spark, data_dir)
     links = resolve_identity(holders, clients)
@@ -229,8 +267,8 @@ def _policy_link(spark: SparkSession, data_dir: str):
     return policies, identity.policy_holder_link(policies, identity_links(spark, data_dir))
 
 
-def policy_holder_link(spark: SparkSession, data_dir: str, require_all_linked: bool = False) -> DataFrame:
-    """Policies with their canonical holder, after checking the grain (and optionally full coverage)."""
+def policy_holder_link(spark: SparkSession, data_dir: str, require_all_linked: bool = True) -> DataFrame:
+    """Policies with their canonical holder; fails if the grain changed or a policy has no holder link."""
     policies, link = _policy_link(spark, data_dir)
     stats = identity.single_rows(
         policies.agg(F.count("*").alias("policies")),
@@ -254,14 +292,26 @@ def policy_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_wide_export(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """One wide row per current policy with its holder identity and all eight extensions, as one file."""
+    """One wide row per current policy with its holder identity and all eight extensions, as one file.
+
+    NULL, repeated and unmatched extension keys are stored as a report beside
+    it; repeated ones fail the export.
+    """
     tables = silver_from_log(spark, data_dir, POLICY_TOPICS + UNIT_TOPICS + tuple(
         t for e in ins.EXTENSIONS for t in (e.sqlserver_topic, e.oracle_topic)))
     link = identity.policy_holder_link(tables["policy"], identity_links(spark, data_dir))
     base = marts.policy_enriched(tables["policy"], link)
-    wide, _ = marts.portfolio_wide(base, {e.entity: tables[e.entity] for e in ins.EXTENSIONS})
-    path = out_path or f"{run_dir(spark, 'portfolio_export')}/portfolio.parquet"
-    return single_file_parquet(wide, path)
+    wide, checks = marts.portfolio_wide(base, {e.entity: tables[e.entity] for e in ins.EXTENSIONS})
+    out = run_dir(spark, "portfolio_export")
+    refuse_repeated_keys(table_replace(checks, f"{out}/key_report"))
+    return single_file_parquet(wide, out_path or f"{out}/portfolio.parquet")
+
+
+def refuse_repeated_keys(report: DataFrame) -> None:
+    """Fail if a policy has several rows in an extension, all but one of which a wide row would drop."""
+    repeated = report.where("duplicate_keys > 0").collect()
+    if repeated:
+        raise ValueError(f"policies with several extension rows: {[r.asDict() for r in repeated]}")
 
 
 def portfolio_export_checks(spark: SparkSession, data_dir: str) -> DataFrame:

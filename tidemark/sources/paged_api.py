@@ -130,12 +130,21 @@ def _records(body, records_field: str | None, schema: T.StructType):
     return F.coalesce(arr, F.array().cast(T.ArrayType(schema)))
 
 
+def _unreadable(body, records_field: str | None):
+    """Whether a page that is not blank lacks a list of records in valid JSON."""
+    path = f"$.{records_field}" if records_field else "$"
+    records = F.try_variant_get(F.try_parse_json(body), path, "array<variant>")
+    return F.coalesce(F.trim(body) != "", F.lit(False)) & records.isNull()
+
+
 def read_paged(spark: SparkSession, url: str, schema: T.StructType, page_size: int = 10000,
                wave: int = 32, first_page: int = 0, records_field: str | None = None) -> DataFrame:
     """All records of a paged API as a typed table with ``schema``, plus the ``page`` they came from.
 
     Pages are fetched ``wave`` at a time, one task each, and stored raw; the
-    scan ends with the first page that holds no records. Records of pages
+    scan ends with the first page that holds no records. A page that is not
+    blank but has no readable list of records, such as an error page or one cut
+    short, raises before the end is decided. Records of pages
     after that one are not part of the result, as the API defines the
     collection to end there.
     """
@@ -148,8 +157,12 @@ def read_paged(spark: SparkSession, url: str, schema: T.StructType, page_size: i
                .option("first_page", str(page)).option("pages", str(wave)).load())
         raw.write.mode("append").parquet(stage)
         counts = (spark.read.parquet(stage).where(F.col("page").between(page, page + wave - 1))
-                  .select("page", F.size(_records(F.col("body"), records_field, schema)).alias("n")))
-        empty = counts.where(F.col("n") == 0).agg(F.min("page")).first()[0]
+                  .select("page", F.size(_records(F.col("body"), records_field, schema)).alias("n"),
+                          _unreadable(F.col("body"), records_field).alias("unreadable")))
+        empty, broken = counts.agg(F.min(F.when((F.col("n") == 0) & ~F.col("unreadable"), F.col("page"))),
+                                   F.min(F.when(F.col("unreadable"), F.col("page")))).first()
+        if broken is not None and (empty is None or broken < empty):
+            raise ValueError(f"page {broken} has no readable records")
         if empty is not None:
             end = empty
         page += wave

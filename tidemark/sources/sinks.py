@@ -50,15 +50,24 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 def table_replace(df: DataFrame, path: str, refuse_empty: bool = False, partition_by=None) -> DataFrame:
     """Replace a table as a whole by writing a new version; returns the stored version.
 
-    With ``refuse_empty`` an empty result raises before anything is written.
+    With ``refuse_empty`` an empty result raises and the table stays as it was:
+    the result is written aside and becomes a version once it is known to have
+    rows, so it is computed only once.
     """
-    if refuse_empty and df.isEmpty():
-        raise ValueError(f"refusing to replace {path} with an empty result")
-    target = f"{path.rstrip('/')}/{new_version_name()}"
+    version = new_version_name()
+    target = f"{path.rstrip('/')}/{version}"
+    written = f"{path.rstrip('/')}/unchecked-{version}" if refuse_empty else target
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(written)
+    if refuse_empty:
+        fs, source = _fs(df.sparkSession, written)
+        if df.sparkSession.read.schema(df.schema).parquet(written).isEmpty():
+            fs.delete(source, True)
+            raise ValueError(f"refusing to replace {path} with an empty result")
+        if not fs.rename(source, _fs(df.sparkSession, target)[1]):
+            raise RuntimeError(f"could not publish {target}")
     return df.sparkSession.read.parquet(target)
 
 
@@ -96,8 +105,9 @@ def csv_export(df: DataFrame, path: str) -> DataFrame:
     cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() in ("array", "map", "struct") else F.col(f.name)
             for f in df.schema.fields]
     out = df.select(*cols)
-    out.write.mode("errorifexists").option("header", True).csv(path)
-    return out.sparkSession.read.option("header", True).schema(out.schema).csv(path)
+    # Quotes inside a value are doubled, as spreadsheets read them.
+    out.write.mode("errorifexists").options(header=True, escape='"').csv(path)
+    return out.sparkSession.read.options(header=True, escape='"').schema(out.schema).csv(path)
 
 
 def rolling_parquet(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:

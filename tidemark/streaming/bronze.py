@@ -24,6 +24,7 @@ topic partitions.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,11 +58,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 # ---------------------------------------------------------------- sources
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -85,14 +81,15 @@ def broker_records(spark: SparkSession, *, path: str | None = None, kafka: dict
 
     Give ``kafka`` (options such as ``kafka.bootstrap.servers``) to read the
     broker, subscribed to ``topics`` or ``topic_pattern``; or ``path`` to
-    replay Bronze-shaped Parquet files. ``starting`` is ``earliest`` or
-    ``latest``; for a file replay ``latest`` means only files that arrive after
-    the first run (``latestFirst`` is not used, so order stays by arrival).
+    replay Bronze-shaped Parquet files. ``starting`` is ``earliest`` or, for the
+    broker only, ``latest``: files carry no position to start after.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError(f"starting position must be 'earliest' or 'latest', not {starting!r}")
     if (path is None) == (kafka is None):
         raise ValueError("give exactly one of path or kafka options")
+    if kafka is None and starting != "earliest":
+        raise ValueError("a replay of files starts at the earliest record")
     if kafka is not None:
         reader: DataStreamReader = spark.readStream.format("kafka")
         for k, v in kafka.items():
@@ -114,8 +111,6 @@ def broker_records(spark: SparkSession, *, path: str | None = None, kafka: dict
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if starting == "latest":
-        reader = reader.option("maxFileAge", "0s")
     records = reader.parquet(stream_source_path(spark, path)).select(*RECORD_COLUMNS)
     if topics is not None:
         records = records.where(F.col("topic").isin(*list(topics)))
@@ -171,20 +166,17 @@ def read_bronze_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _batch_append(table: str, checkpoint: str, prepare=None):
-    """A ``foreachBatch`` function appending each micro-batch to ``table`` once.
+    """A ``foreachBatch`` function storing each micro-batch in ``table`` once.
 
-    A marker per batch id under ``checkpoint`` records a completed append, so
-    the batch Spark re-runs after a failure between the append and its commit
-    is skipped rather than stored twice.
+    Each batch has partitions of its own, named for its checkpoint and number.
+    A batch that Spark runs again after a failure replaces what it had stored.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marker = f"{checkpoint}/appended/{batch_id}"
-        if path_exists(spark, marker):
-            return
         out = prepare(batch) if prepare is not None else batch
-        out.select(*BRONZE_COLUMNS).write.mode("append").partitionBy("topic").parquet(table)
-        _touch(spark, marker)
+        (out.select(*BRONZE_COLUMNS, F.lit(f"{stream}-{batch_id}").alias("load"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "load").parquet(table))
 
     return write
 
@@ -238,10 +230,12 @@ def new_positions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     first = cdc.distinct_positions(batch)
     ranges = first.groupBy("topic", "partition").agg(
         F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    topics = [r["topic"] for r in ranges.select("topic").distinct().collect()]
-    if not topics:
+    spans = ranges.groupBy("topic").agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).collect()
+    if not spans:
         return first
-    candidates = (stored.where(F.col("topic").isin(*topics))
+    # Literal bounds reach the scan, which skips files and row groups outside them.
+    within = F.col("offset").between(min(r["lo"] for r in spans), max(r["hi"] for r in spans))
+    candidates = (stored.where(F.col("topic").isin(*[r["topic"] for r in spans]) & within)
                   .join(F.broadcast(ranges), ["topic", "partition"])
                   .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
                   .select(*cdc.POSITION))
