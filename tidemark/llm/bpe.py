@@ -31,7 +31,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 #: How a byte-level vocabulary splits texts into words before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Fragments that a worker remembers before it starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 
 def default_tokenizer() -> str:
