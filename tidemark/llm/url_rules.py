@@ -82,5 +82,6 @@ def judge_urls(df: DataFrame, rules: DataFrame, key: str, url: str = "url", defa
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every crawled page by its URL."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    rules = spark.createDataFrame(PAGE_RULES, "verdict string, host string, path string")
+    rules = spark.range(1).select(F.inline(F.array(*[
+        F.struct(*[F.lit(v).alias(n) for n, v in zip(("verdict", "host", "path"), rule)]) for rule in PAGE_RULES])))
     return judge_urls(pages, rules, "page_id")
