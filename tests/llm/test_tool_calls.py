@@ -1,3 +1,5 @@
+from random import Random
+
 import pytest
 
 from tidemark.llm.tool_calls import canonical_json, link_tool_calls, parse_json, schema_errors
@@ -34,3 +36,25 @@ def test_calls_are_linked_and_ordered(spark):
     assert rows[1, "a"]["record"] == '{"arguments":{"from":[],"q":"x"},"id":"a","name":"s","result":"result a"}'
     assert rows[2, "late"]["errors"] == ["no call"] and "waits for itself" in rows[2, "x"]["errors"]
     assert rows[None, None]["errors"] == ["takes an unknown result"]
+
+
+def _ordered(takes):
+    """Step of each call (``takes``: what it waits for), one call after another; None in or behind a circle."""
+    steps, before = {}, -1
+    while len(steps) > before:
+        before = len(steps)
+        steps |= {c: max([steps[t] + 1 for t in ts], default=0) for c, ts in takes.items() if c not in steps and all(t in steps for t in ts)}
+    return {c: steps.get(c) for c in takes}
+
+
+def test_steps_of_chains_and_webs_of_calls(spark):
+    # Made-up calls: a long chain, calls taking several results, circles of three and of two, and calls behind them.
+    random = Random(5)
+    takes = {f"chain{i}": [f"chain{i - 1}"] if i else [] for i in range(70)}
+    takes |= {f"web{i}": sorted({f"web{random.randrange(i)}" for _ in range(random.randrange(4))}) if i else [] for i in range(60)}
+    takes |= {f"ring{i}": [f"ring{(i + 1) % 3}"] for i in range(3)} | {"behind": ["ring0", "web5"], "after": ["behind"], "own": ["own"]}
+    takes |= {"left": ["right", "chain3", "web7"], "right": ["left", "chain69"], "both": ["chain40", "web59"]}
+    calls = [(1, c, 0, "s", '{"from": [' + ",".join(f'{{"$result": "{t}"}}' for t in ts) + "]}") for c, ts in takes.items()]
+    linked = link_tool_calls(spark.createDataFrame(calls, "conv_id long, call_id string, turn int, tool string, arguments string"),
+                             spark.createDataFrame([], "conv_id long, call_id string, turn int, result string"), {"s": {}})
+    assert {r["call_id"]: r["step"] for r in linked.collect()} == _ordered(takes)

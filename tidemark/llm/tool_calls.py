@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.stage import stored
+from tidemark.session import run_dir
 
 REFERENCE = "$result"
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "integer": int, "number": (int, float), "null": type(None)}
@@ -107,21 +107,45 @@ def _first(df: DataFrame, turn: str, value: list[str]) -> DataFrame:
             .select(F.struct("conv_id", "call_id").alias("key"), "first.*", "n"))
 
 
-def _steps(waits: DataFrame) -> DataFrame:
-    """``key`` and ``step`` of calls that wait for others (``key``, ``takes``); null for those that wait in a circle.
+def _steps(taken: DataFrame) -> DataFrame:
+    """``key`` and ``step`` of calls that take results of others (``key``, ``takes``); null for those that wait in a circle.
 
-    In each round the calls that nothing holds back any more drop out, so there
-    are as many rounds as the longest chain of results has links.
+    In each round a call that waits for one with at most one wait of its own
+    waits for that one's instead, so a chain takes about the logarithm of its
+    length in rounds. Only calls that take several results, each of which does
+    too, need a round for each link. A wait over more links than there are calls
+    has gone in a circle, as have all that are left once nothing moves.
     """
-    rounds, left, before = [], stored(waits, "tool-calls"), -1
-    while (n := left.count()) not in (0, before):
-        before = n
-        waiting = left.select(F.col("key").alias("takes")).distinct()
-        rounds.append(left.select("key").distinct())
-        left = stored(left.join(waiting, "takes", "left_semi").select("key", "takes"), "tool-calls")
-    circle = left.select("key").distinct().withColumn("circle", F.lit(True))
-    counts = reduce(DataFrame.unionByName, rounds, left.select("key")).groupBy("key").agg(F.count("*").alias("step"))
-    return counts.join(circle, "key", "left").select("key", F.when(F.col("circle").isNull(), F.col("step")).alias("step"), "circle")
+    spark, folder = taken.sparkSession, run_dir(taken.sparkSession, "call-steps")
+
+    def kept(df: DataFrame, number: int) -> tuple[DataFrame, DataFrame]:
+        """Calls of this round, and with them those that were done in earlier ones."""
+        df.write.parquet(f"{folder}/round={number}")
+        rounds = spark.read.schema(T.StructType([*df.schema, T.StructField("round", T.IntegerType())])).parquet(folder)
+        return rounds.where(F.col("round") == number), rounds.where((F.size("waits") == 0) | (F.col("round") == number))
+
+    one_link = F.struct(F.col("takes").alias("call"), F.lit(1).cast("long").alias("links"))
+    current, known = kept(taken.groupBy("key").agg(F.lit(0).cast("long").alias("step"), F.collect_set(one_link).alias("waits")), 0)
+    most, number, before = current.count(), 0, None
+    while True:
+        now = current.select(F.explode("waits.links").alias("links")).agg(F.count("*"), F.sum("links")).first()
+        if now[0] == 0 or now == before:
+            break
+        before, number = now, number + 1
+        others = known.select(F.col("key").alias("of"), F.col("step").alias("of_step"), F.col("waits").alias("of_waits"))
+        met = (current.select("key", "step", F.explode("waits").alias("wait")).join(others, F.col("wait.call") == F.col("of"), "left")
+               .withColumn("short", F.col("of").isNull() | (F.size("of_waits") <= 1))
+               .withColumn("next", F.when(F.col("short"), F.get("of_waits", F.lit(0)))))
+        links = F.col("wait.links") + F.coalesce("next.links", F.lit(0))
+        beyond = F.struct(F.col("next.call").alias("call"), links.alias("links"))
+        wait = F.when(~F.col("short"), F.col("wait")).when(F.col("next").isNotNull() & (links <= most), beyond)
+        step = F.greatest("step", F.when(F.col("short"), F.col("wait.links") + F.coalesce("of_step", F.lit(0))), F.when(links > most, links))
+        found = met.select("key", step.alias("step"), wait.alias("wait")).groupBy("key").agg(
+            F.max("step").alias("step"), F.sort_array(F.collect_set("wait")).alias("waits"))
+        farthest = F.filter("waits", lambda w, i: ~F.get("waits", i + 1)["call"].eqNullSafe(w["call"]))
+        current, known = kept(found.withColumn("waits", farthest), number)
+    done = (F.size("waits") == 0) & (F.col("step") <= most)
+    return known.select("key", F.when(done, F.col("step")).alias("step"), F.lit(True).alias("waited"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
@@ -159,7 +183,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     real = taken.join(called.select(F.col("key").alias("takes")), "takes", "left_semi").select("key", "takes")
     missing = taken.join(called.select(F.col("key").alias("takes")), "takes", "left_anti").select("key").distinct()
     placed = linked.join(_steps(real), "key", "left").join(missing.withColumn("missing", F.lit(True)), "key", "left")
-    more = F.array_compact(F.array(F.when(F.col("circle"), F.lit("waits for itself")), F.when(F.col("missing"), F.lit("takes an unknown result"))))
-    step = F.when((F.col("n_calls") > 0) & F.col("circle").isNull(), F.coalesce("step", F.lit(0)))
+    circle = F.col("waited").isNotNull() & F.col("step").isNull()
+    more = F.array_compact(F.array(F.when(circle, F.lit("waits for itself")), F.when(F.col("missing"), F.lit("takes an unknown result"))))
+    step = F.when((F.col("n_calls") > 0) & ~circle, F.coalesce("step", F.lit(0)))
     return placed.select("key.conv_id", "key.call_id", "turn", "tool", step.alias("step"), "n_calls", "n_results",
                          F.concat("errors", more).alias("errors"), "record")
