@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 from pyspark.sql import functions as F
-from tidemark.llm.winnowing import chosen, fingerprint, likeness
+from tidemark.llm.winnowing import GRAM, WINDOW, chosen, fingerprint, likeness
 
 
 def test_rightmost_smallest_of_every_window():
@@ -20,12 +20,25 @@ def test_shared_passage_is_always_found(spark):
     letters = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
     rows = []
     for i in range(40):
-        passage = letters(32 + 97 - 1)
+        passage = letters(GRAM + WINDOW - 1)
         rows.append((i, letters(rng.randrange(300)) + passage + letters(50), letters(rng.randrange(300)) + passage))
     df = fingerprint(fingerprint(spark.createDataFrame(rows, "doc_id long, a string, b string"), "a", "fa"), "b", "fb")
     assert df.where(F.size(F.array_intersect("fa.hash", "fb.hash")) == 0).count() == 0
 
 
+def test_short_texts_are_like_their_edited_copies(spark):
+    # Made-up texts, and the same with the last third replaced.
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
+    rows = []
+    for n in range(50, 251):
+        text = letters(n)
+        rows.append((n, text, text[:n - n // 3] + letters(n // 3)))
+    df = fingerprint(fingerprint(spark.createDataFrame(rows, "doc_id long, a string, b string"), "a", "fa"), "b", "fb")
+    near = [r["near"] for r in df.select(likeness(F.col("fa"), F.col("fb")).alias("near")).collect()]
+    assert min(near) > 0 and 0.4 < sum(near) / len(near) < 0.6
+
+
 def test_odd_rows(odd_documents):
     rows = fingerprint(odd_documents, into="kept").withColumn("near", likeness(F.col("kept"), F.col("kept"))).collect()
     by_text = {}

@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from tidemark.llm.batches import add_columns
 from tidemark.llm.words import SpanHashes
 
-GRAM, WINDOW = 32, 97
+#: Any 15 characters on end in common are found, so even short texts that share most of their words are alike.
+GRAM, WINDOW = 8, 8
 FINGERPRINT = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("position", T.IntegerType())]))
 
 
