@@ -27,6 +27,17 @@ def test_held_out_formats():
     assert found >= 380 and wrong <= 4
 
 
+def test_bare_credentials_are_found_where_they_are_most_long_strings(spark):
+    # All tokens and host names are made up for the test.
+    rng = random.Random(3)
+    token = lambda: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40))
+    host = lambda: f"node{rng.randrange(100)}.{''.join(rng.choice('etaoinshr') for _ in range(8))}.example.com"
+    texts = [f"token={token()}" for _ in range(100)] + [f"use {token()} here" for _ in range(400)] + [f"see {host()} there" for _ in range(100)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"] for r in find_credentials(df, learn_formats(df)).collect() if any(s["kind"] == "format" for s in r["spans"])}
+    assert len(found & set(range(100, 500))) >= 380 and len(found & set(range(500, 600))) <= 2
+
+
 def test_known_credentials_by_hand(spark):
     # Made-up credentials.
     text = "é Password : 'abc123' token=token:abcdefgh AKIA" + "A1" * 8 + " " + "0a" * 12 + " pass AKIAAAA secret=12345"

@@ -2,7 +2,9 @@
 
 Passwords and tokens in assignments, access keys and long hexadecimal numbers
 are found by patterns. They serve as labelled examples, from which an automaton
-is inferred for each kind and one for ordinary strings. Every other long string
+is inferred for each kind; one for ordinary strings is inferred from host names,
+paths and the like, never from the texts, where unknown credentials may be most
+of the long strings. Every other long string
 with letters and digits is then scored: it is a credential if it fits one of
 the credential formats as well as nearly all of the examples do, and better
 than it fits ordinary strings.
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.automata import FormatAutomaton
 from tidemark.llm.batches import add_columns
+from tidemark.llm.ordinary_strings import ordinary_strings
 
 #: Kinds of credentials in the order in which spans of one start are listed.
 KINDS = ["assign", "access", "hex", "format"]
@@ -84,7 +87,7 @@ class CredentialFormats:
 
 
 def learn_formats(df: DataFrame, text: str = "text", most_examples: int = 500) -> CredentialFormats:
-    """Learn from the different credentials and ordinary long strings in all texts.
+    """Learn from the different credentials in all texts, and from ordinary strings.
 
     At most ``most_examples`` strings of each kind are used: those with the
     lowest hashes, so every run takes the same.
@@ -93,16 +96,14 @@ def learn_formats(df: DataFrame, text: str = "text", most_examples: int = 500) -
         for batch in batches:
             rows = set()
             for value in batch.column(0).to_pylist():
-                _, values, others = known_credentials(value or "")
-                rows.update(values)
-                rows.update(("ordinary", s) for _, s in others)
+                rows.update(known_credentials(value or "")[1])
             kinds, strings = zip(*sorted(rows)) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(strings, pa.string())], ["kind", "value"])
 
     labelled = df.select(text).mapInArrow(label, "kind string, value string").distinct()
     lowest = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     chosen = labelled.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= most_examples)
-    examples: dict[str, list[str]] = {}
+    examples = {"ordinary": ordinary_strings()}
     for row in sorted(chosen.collect(), key=lambda r: (r["kind"], r["place"])):
         examples.setdefault(row["kind"], []).append(row["value"])
     return CredentialFormats.learn(examples)
