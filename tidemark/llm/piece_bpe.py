@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -33,8 +34,10 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The letter of byte 0; the others follow it.
 FIRST_LETTER = 0x100
 LETTERS = {b: FIRST_LETTER + b for b in range(256)}
-#: Words worked on at once, and words whose ids a worker remembers before it starts anew.
-AT_ONCE, REMEMBERED = 200_000, 400_000
+#: Characters of a text whose words are found all at once, and how many words of a longer one.
+LONG, AT_ONCE = 1 << 20, 200_000
+#: Words whose ids a worker remembers before it starts anew.
+REMEMBERED = 400_000
 #: A character that is neither letter, digit nor white space in any version of Unicode.
 OTHER = "\ue000"
 
@@ -115,24 +118,28 @@ class PieceEncoder:
         self.words, self.known = regex.compile(self.pattern), {}
         self.replaced = regex.compile(f"[{self.odd}]") if self.odd else None
 
-    def _split(self, text: str) -> Iterator[str]:
+    def _split(self, text: str) -> Iterator[Sequence[str]]:
+        """The words of a text; those of long texts a part at a time."""
         plain = text if text.isascii() or not self.replaced else self.replaced.sub(OTHER, text)
-        if plain is text or plain == text:
-            return (m[0] for m in self.words.finditer(text))
-        return (text[m.start():m.end()] for m in self.words.finditer(plain))
-
-    def _ids(self, words: tuple[str, ...]) -> bytes:
+        if plain != text:
+            yield from batched((text[m.start():m.end()] for m in self.words.finditer(plain)), AT_ONCE)
+        elif len(text) > LONG:
+            yield from batched((m[0] for m in self.words.finditer(text)), AT_ONCE)
+        else:
+            yield self.words.findall(text)
+
+    def _ids(self, words: Sequence[str]) -> bytes:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({w for w in words if w not in self.known})
+        new = list(set(words).difference(self.known))
         encoded = self.pieces.encode([as_letters(w.encode()) for w in new], num_threads=1) if new else []
-        self.known.update((w, np.array(ids, "<i4").tobytes()) for w, ids in zip(new, encoded))
+        self.known.update((w, array("i", ids).tobytes()) for w, ids in zip(new, encoded))
         return b"".join(map(self.known.__getitem__, words))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         if self.pieces is None:
             self._load()
-        out = [b"".join(map(self._ids, batched(self._split(t or ""), AT_ONCE))) for t in texts.to_pylist()]
+        out = [b"".join(map(self._ids, self._split(t or ""))) for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, out)]) // 4
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), "<i4")))]
 
