@@ -8,6 +8,7 @@ import pytest
 from cdc_oracle import decimal4, events, latest, load
 from tidemark.operators import cdc
 from tidemark.plans import cdc_jobs
+from tidemark.sources.sinks import read_current
 
 
 @pytest.fixture(scope="module", params=["mid", "odd"])
@@ -104,3 +105,45 @@ def test_approx_keys_within_five_percent(spark, log_dir, oracle):
     for r in cdc_jobs.approx_distinct_keys_per_topic(spark, log_dir).collect():
         e = exact.get(r.topic, 0)
         assert abs(r.approx_distinct_keys - e) <= 0.05 * e
+
+
+def test_every_row_is_accounted_for(spark, log_dir, oracle, tmp_path):
+    rows, evs, live = oracle
+    by_position = {}
+    for r in rows:
+        by_position.setdefault((r["topic"], r["partition"], r["offset"]), []).append(r)
+    happened = {(e["topic"], e["partition"], e["offset"]): e for e in evs}
+    newest = {}
+    for (topic, partition, offset), e in happened.items():
+        newest[topic, e["pk"]] = max(newest.get((topic, e["pk"]), (-1, -1, "")), (offset, partition, e["op"]))
+    want = {}
+    for place, stored in by_position.items():
+        e = happened.get(place)
+        kind = ("tombstones" if all(r["value_raw"] is None for r in stored) else "unusable") if e is None else (
+            "superseded" if newest[place[0], e["pk"]][:2] != (place[2], place[1]) else "deleted" if e["op"] == "d" else "live")
+        counts = want.setdefault(place[0], Counter())
+        counts.update({"rows": len(stored), "repeated_rows": len(stored) - 1, kind: 1})
+    found = {r.topic: r for r in cdc_jobs.bronze_row_accounting(spark, log_dir, str(tmp_path)).collect()}
+    names = ("rows", "repeated_rows", "tombstones", "unusable", "superseded", "deleted", "live")
+    assert {t: tuple(r[n] for n in names) for t, r in found.items()} == {t: tuple(c[n] for n in names) for t, c in want.items()}
+    assert sum(r.live for r in found.values()) == len(live)
+    quarantine = read_current(spark, f"{tmp_path}/quarantine").collect()
+    assert len(quarantine) == sum(r.unusable for r in found.values())
+    assert all(bytes(r.value_raw) == by_position[r.topic, r.partition, r.offset][0]["value_raw"] for r in quarantine)
+
+
+def test_made_up_odd_records_are_set_aside(spark):
+    """Records made up for the test: broken text, an unknown operation, no key, a tombstone, and one position with two contents."""
+    topic = "carrier_a.underwriting.dbo.Policy"
+    values = ["not json", "[1]", '{"payload": null}', '{"payload": {"op": "x", "after": {"PolicyId": 1}}}', '{"payload": {"op": "c", "after": {"a": 1}}}',
+              None, '{"payload": {"op": "c", "after": {"PolicyId": 1}}}', '{"payload": {"op": "d", "before": {"PolicyId": 1}}}']
+    rows = [(i, v) for i, v in enumerate(values)] + [(5, None), (6, values[6]), (0, values[6]), (1, None)]
+    log = spark.createDataFrame([("SQLSERVER", topic, 0, i, None, None, v and v.encode(), None) for i, v in rows],
+                                "source_system string, topic string, partition int, offset long, kafka_timestamp timestamp, "
+                                "key_raw binary, value_raw binary, ingested_at timestamp")
+    classified = cdc.classified_rows(log)
+    positions = cdc.classified_positions(classified)
+    assert tuple(cdc.row_accounting(positions).first())[2:] == (12, 4, 1, 4, 2, 1, 0)
+    assert {r.offset: r.reason for r in cdc.quarantined(classified, positions).collect()} == {
+        1: "no change record", 2: "no change record", 3: "unknown operation", 4: "no key"}
+    assert cdc.row_accounting(cdc.classified_positions(cdc.classified_rows(log.limit(0)))).count() == 0

@@ -24,7 +24,7 @@ from tidemark.functions import decode
 from tidemark.presets import insurance as ins
 
 PAYLOAD_SCHEMA = (
-    "struct<payload: struct<op: string, before: map<string,string>, after: map<string,string>, "
+    "struct<payload: struct<op: string, ts_ms: bigint, before: map<string,string>, after: map<string,string>, "
     "source: struct<connector: string, table: string>>>"
 )
 FIELD_SCHEMA = (
@@ -33,7 +33,7 @@ FIELD_SCHEMA = (
 )
 ENVELOPE_SCHEMA = (
     f"struct<schema: struct<fields: array<struct<field: string, fields: array<{FIELD_SCHEMA}>>>>, "
-    "payload: struct<op: string, before: map<string,string>, after: map<string,string>, "
+    "payload: struct<op: string, ts_ms: bigint, before: map<string,string>, after: map<string,string>, "
     "source: struct<connector: string, table: string>>>"
 )
 KEY_SCHEMA = "map<string,string>"
@@ -66,7 +66,8 @@ def _message_key(key_raw: Column, key_name: Column) -> Column:
 
 
 def parse_events(bronze: DataFrame, key_rule=ins.key_field_col,
-                 decimal_key_rule=ins.key_is_decimal_col, with_schema: bool = False) -> DataFrame:
+                 decimal_key_rule=ins.key_is_decimal_col, with_schema: bool = False,
+                 with_time: bool = False) -> DataFrame:
     """Keyed change events with their images (internal form of :func:`cdc_events`).
 
     Drops tombstones, unparsable values and unknown operations. The key comes
@@ -74,35 +75,89 @@ def parse_events(bronze: DataFrame, key_rule=ins.key_field_col,
     with no key are dropped. Decimal-encoded keys become integer text, and
     malformed base64 raises. Columns: source_system, topic, partition, offset,
     kafka_timestamp, op, pk, after (map of raw field text), source, and with
-    ``with_schema`` also ``fields``, the event's declared after-field list.
+    ``with_schema`` also ``fields``, the event's declared after-field list, and
+    with ``with_time`` ``ts_ms``, when the source recorded the change.
     """
+    return _keyed_records(bronze, key_rule, decimal_key_rule, with_schema).where(_is_event()).select(
+        "source_system", "topic", "partition", "offset", "kafka_timestamp", F.col("p.op").alias("op"), "pk",
+        F.col("p.after").alias("after"), F.col("p.source").alias("source"),
+        *(["fields"] if with_schema else []), *([F.col("p.ts_ms").alias("ts_ms")] if with_time else []))
+
+
+def _is_event() -> Column:
+    return F.col("p.op").isin(*VALID_OPS) & F.col("pk").isNotNull()
+
+
+def _keyed_records(bronze: DataFrame, key_rule=ins.key_field_col, decimal_key_rule=ins.key_is_decimal_col,
+                   with_schema: bool = False) -> DataFrame:
+    """Bronze rows that have a value, with its payload ``p`` and key ``pk``, each NULL if there is none."""
     env = F.from_json(F.col("value_raw").cast("string"), ENVELOPE_SCHEMA if with_schema else PAYLOAD_SCHEMA)
     extra = [_after_fields(env).alias("fields")] if with_schema else []
-    parsed = bronze.where(F.col("value_raw").isNotNull()).select(
-        "source_system", "topic", "partition", "offset", "kafka_timestamp", "key_raw",
-        env.getField("payload").alias("p"), *extra,
-    )
-    kept = parsed.where(F.col("p.op").isin(*VALID_OPS)).withColumn(
-        "_key_name", key_rule(F.col("source_system"), F.col("topic"))
-    )
+    parsed = bronze.where(F.col("value_raw").isNotNull()).select("*", env.getField("payload").alias("p"), *extra)
+    kept = parsed.withColumn("_key_name", key_rule(F.col("source_system"), F.col("topic")))
     key_name = F.col("_key_name")
-    kept = kept.withColumn("_key_raw", F.coalesce(
+    kept = kept.withColumn("_key_raw", F.when(F.col("p.op").isin(*VALID_OPS), F.coalesce(
         F.col("p.after")[key_name], F.col("p.before")[key_name], _message_key(F.col("key_raw"), key_name)
-    )).withColumn("_key_dec", decimal_key_rule(F.col("source_system"), key_name))
+    ))).withColumn("_key_dec", decimal_key_rule(F.col("source_system"), key_name))
     kept = decode.with_decoded_decimals(
         kept.withColumn("_key_b64", F.when(F.col("_key_dec"), F.col("_key_raw"))),
         [("_key_b64", "_key_int", None, None)],
     )
     pk = F.when(F.col("_key_dec"), F.col("_key_int")).otherwise(F.col("_key_raw"))
-    return (
-        kept.select(
-            "source_system", "topic", "partition", "offset", "kafka_timestamp",
-            F.col("p.op").alias("op"), pk.alias("pk"),
-            F.col("p.after").alias("after"), F.col("p.source").alias("source"),
-            *(["fields"] if with_schema else []),
-        )
-        .where(F.col("pk").isNotNull())
-    )
+    return kept.withColumn("pk", pk).drop("_key_name", "_key_raw", "_key_dec", "_key_b64", "_key_int")
+
+
+RAW = ("kafka_timestamp", "ingested_at", "key_raw", "value_raw")
+
+
+def classified_rows(bronze: DataFrame) -> DataFrame:
+    """Every Bronze row with its key and operation if it is an event, or why it isn't one.
+
+    Raw bytes stay only on rows that have a value but yield no event.
+    """
+    reason = F.when(F.col("p").isNull() | F.col("p.op").isNull(), "no change record").when(
+        ~F.col("p.op").isin(*VALID_OPS), "unknown operation").when(F.col("pk").isNull(), "no key")
+    valued = _keyed_records(bronze).withColumn("reason", reason).select(
+        *POSITION, F.when(F.col("reason").isNull(), F.struct("pk", F.col("p.op").alias("op"))).alias("event"), "reason",
+        *[F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in RAW])
+    return valued.unionByName(bronze.where(F.col("value_raw").isNull()).select(*POSITION), allowMissingColumns=True)
+
+
+def classified_positions(rows: DataFrame) -> DataFrame:
+    """One line per log position: its rows, its event if any of them is one, and whether all are tombstones."""
+    return rows.groupBy(*POSITION).agg(
+        F.count("*").alias("rows"), F.max("event").alias("event"),
+        F.bool_and(F.col("event").isNull() & F.col("reason").isNull()).alias("tombstone"))
+
+
+def _is_unusable() -> Column:
+    return F.col("event").isNull() & ~F.col("tombstone")
+
+
+def quarantined(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """The raw bytes of every position that yields no event, and why."""
+    odd = rows.where(F.col("reason").isNotNull()).dropDuplicates(list(POSITION)).select(*POSITION, "reason", *RAW)
+    return odd.join(positions.where(_is_unusable()).select(*POSITION), list(POSITION), "left_semi")
+
+
+def row_accounting(positions: DataFrame) -> DataFrame:
+    """Per topic, where each row of the log ends up; the counts after ``rows`` add up to it.
+
+    A key's events are counted before they are shuffled, so one that holds much
+    of the log does not meet in one task.
+    """
+    stored = positions.groupBy("topic").agg(
+        F.sum("rows").alias("rows"), (F.sum("rows") - F.count("*")).alias("repeated_rows"),
+        F.count_if("tombstone").alias("tombstones"), F.count_if(_is_unusable()).alias("unusable"))
+    keys = positions.where(F.col("event").isNotNull()).groupBy("topic", "event.pk").agg(
+        F.count("*").alias("events"), F.max_by("event.op", F.struct("offset", "partition")).alias("newest"))
+    states = keys.groupBy("topic").agg(
+        F.sum(F.col("events") - 1).alias("superseded"), F.count_if(F.col("newest") == "d").alias("deleted"),
+        F.count_if(F.col("newest") != "d").alias("live"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("superseded", "deleted", "live")]
+    system = F.when(F.col("topic").startswith(ins.SQLSERVER_SYSTEM_PREFIX), F.lit(ins.SQLSERVER)).otherwise(F.lit(ins.ORACLE))
+    return stored.join(states, "topic", "left").select(
+        system.alias("source_system"), "topic", "rows", "repeated_rows", "tombstones", "unusable", *counts)
 
 
 def cdc_events(bronze: DataFrame) -> DataFrame:

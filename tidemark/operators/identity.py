@@ -14,7 +14,7 @@ so a hot value contributes at most one row per system.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import norm
@@ -105,6 +105,34 @@ def identity_pairs(clients: DataFrame) -> DataFrame:
     )
 
 
+def near_pairs(clients: DataFrame) -> DataFrame:
+    """Cross-system pairs that agree on all match attributes but one, with what that one says.
+
+    Each row is filed once under each choice of four attributes it has values
+    for, so a single equi-join finds the pairs, whichever attribute is in the way.
+    """
+    names = dict(zip(MATCH_KEY, ("email", "name", "birth_year", "sex", "state")))
+    rows = normalized_clients(clients).withColumn("birth_year", F.col("birth_year").cast("string"))
+
+    def filed(attribute: str) -> Column:
+        others = [F.col(c) for c in MATCH_KEY if c != attribute]
+        return F.struct(F.lit(names[attribute]).alias("attribute"), F.array(*others).alias("others"), F.col(attribute).alias("value"))
+
+    def side(system: str, tag: str) -> DataFrame:
+        files = F.inline(F.array(*[filed(c) for c in MATCH_KEY]))
+        return rows.where(F.col("source_system") == system).select("holder_context", "source_primary_key", files).where(
+            ~F.exists("others", F.isnull)).select(
+            "attribute", "others", F.col("source_primary_key").alias(f"{tag}_primary_key"),
+            F.col("holder_context").alias(f"{tag}_holder_context"), F.col("value").alias(f"{tag}_raw"))
+
+    pairs = side(ins.SQLSERVER, "sqlserver").join(side(ins.ORACLE, "oracle"), ["attribute", "others"])
+    values = {f"{tag}_value": F.when(F.col(f"{tag}_raw") != "", F.col(f"{tag}_raw")) for tag in ("sqlserver", "oracle")}
+    missing = F.col("sqlserver_value").isNull() | F.col("oracle_value").isNull()
+    return pairs.where(F.coalesce(F.col("sqlserver_raw") != F.col("oracle_raw"), F.lit(True))).withColumns(values).select(
+        "sqlserver_primary_key", "oracle_primary_key", "sqlserver_holder_context", "oracle_holder_context", "attribute",
+        F.when(missing, "missing").otherwise("different").alias("reason"), "sqlserver_value", "oracle_value")
+
+
 def identity_links(holders: DataFrame, clients: DataFrame, pairs: DataFrame) -> DataFrame:
     """One link per holder: its normalized email and canonical identity.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cdc, silver
+from tidemark.operators import cdc, history, silver
 from tidemark.presets import insurance as ins
 from tidemark.session import run_dir
 from tidemark.sources.sinks import table_replace
@@ -48,6 +48,23 @@ def cdc_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.live_keys(cdc.parse_events(read_bronze(spark, data_dir)))
 
 
+def row_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that each source row has had, with when it was valid and what changed."""
+    events = cdc.parse_events(cdc.distinct_positions(read_bronze(spark, data_dir)), with_time=True)
+    images = table_replace(history.row_images(events), run_dir(spark, "row_images"))
+    steps = table_replace(history.version_steps(images), run_dir(spark, "version_steps"))
+    return history.row_versions(steps)
+
+
+def bronze_row_accounting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where each stored change record ends up, by topic; records without an event are set aside as ``quarantine``."""
+    out = out_dir or run_dir(spark, "row_accounting")
+    rows = table_replace(cdc.classified_rows(read_bronze(spark, data_dir)), f"{out}/classified_rows")
+    positions = table_replace(cdc.classified_positions(rows), f"{out}/classified_positions")
+    table_replace(cdc.quarantined(rows, positions), f"{out}/quarantine")
+    return cdc.row_accounting(positions)
+
+
 def silver_policy(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Current policies, replacing the stored table; an empty result leaves it as it was."""
     policies = silver.silver_policy(state_of(spark, data_dir, POLICY_TOPICS))

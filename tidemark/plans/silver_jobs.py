@@ -240,6 +240,11 @@ def identity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated_pairs(holders, clients)
 
 
+def identity_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holder pairs for manual review: the same person but for one attribute."""
+    return identity.near_pairs(read_table(spark, data_dir, "client_candidates"))
+
+
 def canonical_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.canonical_holders(identity_links(spark, data_dir))
 
