@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 from pyspark.sql import functions as F
-from tidemark.llm.winnowing import GRAM, WINDOW, chosen, fingerprint, likeness
+from tidemark.llm.winnowing import GRAM, WINDOW, as_text, chosen, compare_texts, fingerprint, likeness
 
 
 def test_rightmost_smallest_of_every_window():
@@ -45,3 +45,12 @@ def test_odd_rows(odd_documents):
     for row in rows:
         assert by_text.setdefault(row["text"] or "", row["kept"]) == row["kept"]
         assert bool(row["kept"]) == bool(row["text"]) and row["near"] == 1.0
+
+
+def test_compared_texts_are_those_of_the_single_steps(spark, odd_documents):
+    pairs = odd_documents.selectExpr("doc_id", "source", "text", "lower(concat(text, ' and more')) AS other")
+    rows = compare_texts(pairs, "text", ("text", "other"), ("other",)).collect()
+    single = fingerprint(fingerprint(pairs, "text", "f"), "other", "g").select(
+        "doc_id", "source", as_text(F.col("f")), as_text(F.col("g")), likeness(F.col("f"), F.col("g"))).collect()
+    assert sorted(map(str, map(tuple, rows))) == sorted(map(str, map(tuple, single)))
+    assert compare_texts(pairs.limit(0), "text", ("text",), ("other",)).count() == 0

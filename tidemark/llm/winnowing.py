@@ -9,6 +9,10 @@ text says where it is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.batches import add_columns
+from tidemark.llm.batches import add_columns, pieces
 from tidemark.llm.words import SpanHashes
 
 #: Any 15 characters on end in common are found, so even short texts that share most of their words are alike.
@@ -36,23 +40,25 @@ def chosen(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.unique(best)
 
 
-def _fingerprints(texts: pa.Array, gram: int, window: int) -> list[pa.Array]:
-    plain = pc.fill_null(texts, "").to_pylist()
-    letters = np.frombuffer("".join(plain).encode("utf-32-le", "surrogatepass"), np.uint32)
-    sizes = np.array([len(t) for t in plain])
-    firsts = np.cumsum(sizes) - sizes
-    spans, hashes, places, counts = SpanHashes(letters), [], [], []
-    for first, size in zip(firsts.tolist(), sizes.tolist()):
+def _chosen_runs(texts: list[str], gram: int, window: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The chosen hashes of each text and their positions."""
+    letters = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    spans, first, found = SpanHashes(letters), 0, []
+    for size in map(len, texts):
         starts = np.arange(first, first + max(size - gram, 0) + 1 if size else first)
         own = spans.of(starts, np.minimum(starts + gram, first + size))
         at = chosen(own, window)
-        hashes.append(own[at])
-        places.append(at)
-        counts.append(len(at))
+        found.append((own[at], at))
+        first += size
+    return found
+
+
+def _fingerprints(texts: pa.Array, gram: int, window: int) -> list[pa.Array]:
+    hashes, places = zip(*_chosen_runs(pc.fill_null(texts, "").to_pylist(), gram, window))
     values = pa.StructArray.from_arrays(
         [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places), pa.int32())],
         names=["hash", "position"])
-    return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()), values)]
+    return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, hashes)]), pa.int32()), values)]
 
 
 def fingerprint(df: DataFrame, text: str = "text", into: str = "fingerprint", gram: int = GRAM, window: int = WINDOW,
@@ -75,3 +81,36 @@ def likeness(one: Column, other: Column) -> Column:
 def as_text(fingerprint_: Column) -> Column:
     """``hash:position`` of each entry, the hash in hexadecimal, joined by commas."""
     return F.array_join(F.transform(fingerprint_, lambda x: F.concat_ws(":", F.lower(F.hex(x["hash"])), x["position"])), ",")
+
+
+def _share(one: np.ndarray, other: np.ndarray) -> float:
+    one, other = np.unique(one), np.unique(other)
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return both / (len(one) + len(other) - both) if len(one) or len(other) else 1.0
+
+
+def compare_texts(df: DataFrame, text: str, written: tuple[str, ...], near: tuple[str, ...], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
+    """``df`` with fingerprints as text and likenesses in place of the texts they come from.
+
+    For each column in ``written`` there is ``{column}_fingerprint``, as
+    :func:`as_text` gives it, and for each in ``near`` there is
+    ``near_{column}``, its :func:`likeness` to the column ``text``. All of it is
+    done in one step, a few texts at a time, so no fingerprint of a whole
+    partition is ever held. Nulls count as empty texts.
+    """
+    columns = list(dict.fromkeys([text, *written, *near]))
+    new = [T.StructField(f"{c}_fingerprint", T.StringType()) for c in written] + [T.StructField(f"near_{c}", T.DoubleType()) for c in near]
+    kept = [f for f in df.schema.fields if f.name not in columns]
+    names = [f.name for f in kept + new]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in reduce(pieces, columns, batches):
+            texts = {c: pc.fill_null(piece.column(c), "").to_pylist() for c in columns}
+            different = list(dict.fromkeys(chain.from_iterable(texts.values())))
+            found = dict(zip(different, _chosen_runs(different, gram, window)))
+            spelt = [[",".join([f"{h:x}:{p}" for h, p in zip(*map(np.ndarray.tolist, found[t]))]) for t in texts[c]] for c in written]
+            alike = [[_share(found[a][0], found[b][0]) for a, b in zip(texts[text], texts[c])] for c in near]
+            yield pa.RecordBatch.from_arrays([piece.column(f.name) for f in kept] + [pa.array(c, pa.string()) for c in spelt]
+                                             + [pa.array(c, pa.float64()) for c in alike], names=names)
+
+    return df.mapInArrow(run, T.StructType(kept + new))
