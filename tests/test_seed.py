@@ -1,11 +1,14 @@
 """The seed load of both source databases: order, keys and what reaches a database."""
 
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import seed_jobs
+from tidemark.functions.text import snake_case
+from tidemark.operators import seed
+from tidemark.plans import prep_jobs, seed_jobs
 from tidemark.presets import insurance as ins
 
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
@@ -82,3 +85,28 @@ def test_holders_and_policies_reach_a_database(spark, tables):
     for row, (_, table, df) in zip(log, wanted):
         stored = spark.read.format("jdbc").options(url=url, dbtable=table, **DERBY).load()
         assert stored.count() == df.count() == row["rows"]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_child_tables_give_back_every_policy(spark, data_root, tmp_path, name):
+    folder = os.path.join(data_root, name)
+    flat = seed_jobs.child_table_round_trip(spark, folder, str(tmp_path))
+    assert sorted(p.name for p in (tmp_path / "ORACLE").iterdir()) == sorted(t for _, t in seed.CHILD_TABLES)
+    assert sorted(p.name for p in (tmp_path / "SQLSERVER").iterdir()) == sorted(t for t, _ in seed.CHILD_TABLES)
+    assert spark.read.parquet(str(tmp_path / "SQLSERVER" / "PolicyRating")).columns == ["PolicyRecordId", "RateMethod"]
+    wanted = prep_jobs.split_policies(spark, folder).join(prep_jobs.code_categories(spark, folder).distinct(), "id").distinct()
+    named = wanted.select(F.col("id").alias("policy_record_id"), "source_system", *[
+        F.col(c).alias(snake_case(c)) for columns in seed.CHILD_TABLES.values() for c in columns]).distinct()
+    assert flat.count() == named.count() == named.select("policy_record_id").distinct().count() > 0
+    assert flat.exceptAll(named).count() == 0
+
+
+def test_child_tables_are_joined_without_a_shuffle(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        flat = seed_jobs.child_table_round_trip(spark, os.path.join(data_root, "sf0.001"))
+        plan = flat._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 14 and "Exchange" not in plan

@@ -7,6 +7,8 @@ each target database, restricted to the holders chosen for loading.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,3 +162,45 @@ def oracle_claims(best: DataFrame, headers: DataFrame, claims: DataFrame) -> Dat
     typed = one_per_id(claims).select(F.col("id").alias("claim_id"), *CLAIM_LOAD_COLUMNS)
     return kept.select(F.col("claim_record_id").alias("claim_id"), "policy_record_id").join(typed, "claim_id").select(
         "claim_id", "policy_record_id", *[F.col(c).alias(snake_case(c)) for c in CLAIM_LOAD_COLUMNS])
+
+
+#: Child tables of a policy in both databases, and the policy columns each holds.
+CHILD_TABLES = {
+    ("Property", "POLICY_PROPERTY_LOCATION"): (
+        "reportedCity", "reportedZipCode", "censusGeoid", "latitude", "longitude", "mapPanelNumber", "mapPanelSuffix"),
+    ("HolderClassification", "POLICY_HOLDER_CLASSIFICATION"): (
+        "nonProfitIndicator", "houseOfWorshipIndicator", "smallBusinessIndicatorBuilding"),
+    ("PropertyUsage", "POLICY_PROPERTY_USAGE"): (
+        "condominiumCoverageTypeCode", "condo_coverage_category", "coverage_signal", "occupancyType", "occupancy_category",
+        "primaryResidenceIndicator"),
+    ("Building", "POLICY_BUILDING_TECHNICAL"): (
+        "originalConstructionDate", "buildingDescriptionCode", "building_category", "construction"),
+    ("Risks", "POLICY_BUILDING_RISK"): ("ratedFloodZone", "floodZoneCurrent", "foundationType", "preFIRMIndicator"),
+    ("PolicyTerms", "POLICY_CONTRACT"): (
+        "policyTermIndicator", "programTypeIndicator", "policyEffectiveDate", "policyTerminationDate", "policyCount", "policyCost",
+        "rolloverTransferCode", "totalBuildingInsuranceCoverage", "totalContentsInsuranceCoverage"),
+    ("PolicyRating", "POLICY_RATING"): ("rateMethod",),
+    ("PremiumFinancial", "POLICY_PREMIUM_FINANCIAL"): ("totalInsurancePremiumOfThePolicy", "federalPolicyFee"),
+}
+
+
+def _column_name(name: str, system: str) -> str:
+    """``policyCost`` is ``PolicyCost`` on SQL Server and ``policy_cost`` on Oracle."""
+    return "".join(map(pascal, name.split("_"))) if system == ins.SQLSERVER else snake_case(name)
+
+
+def child_tables(policies: DataFrame, system: str) -> dict[str, DataFrame]:
+    """The eight child tables of one system's policies, each with the policy id and its own columns."""
+    own = policies.where(F.col("source_system") == system)
+    name = lambda c: _column_name(c, system)
+    return {tables[system != ins.SQLSERVER]: own.select(F.col("id").alias(name("policy_record_id")), *[F.col(c).alias(name(c)) for c in columns])
+            for tables, columns in CHILD_TABLES.items()}
+
+
+def joined_children(tables: dict[str, DataFrame], system: str) -> DataFrame:
+    """One flat row per policy, from child tables named as :func:`child_tables` names them."""
+    key = _column_name("policy_record_id", system)
+    flat = reduce(lambda a, b: a.join(b, key), tables.values())
+    columns = [c for own in CHILD_TABLES.values() for c in own]
+    return flat.select(F.col(key).alias("policy_record_id"), F.lit(system).alias("source_system"),
+                       *[F.col(_column_name(c, system)).alias(snake_case(c)) for c in columns])

@@ -366,15 +366,13 @@ def harmonization_report(inventory: DataFrame, extensions: Sequence[ins.Extensio
     return spark.createDataFrame(out, schema)
 
 
-def live_policy_cost(state: DataFrame) -> DataFrame:
-    """Live policies per system and the exact total cost of their current terms.
+def policy_costs(state: DataFrame) -> DataFrame:
+    """``cost`` of each policy's current terms, and ``n_costs``, how many amounts it is made of.
 
     SQL Server costs come from PolicyTerms rows reached through live units
     (a terms row reached by two units counts twice); Oracle costs from the
-    POLICY_CONTRACT row of the same policy id. Costs are summed per policy
-    first, so the final join is one row per policy.
+    POLICY_CONTRACT row of the same policy id.
     """
-    policies = silver_policy(state).select("canonical_policy_key", "source_system")
     units = silver_policy_unit(state).select("canonical_policy_key", "policy_terms_id")
     ss_terms = with_after_decimals(
         on_topics(state, ins.sqlserver_topic("PolicyTerms")), {"cost": ("PolicyCost", 4, "decimal(20,4)")}
@@ -383,11 +381,17 @@ def live_policy_cost(state: DataFrame) -> DataFrame:
         on_topics(state, ins.oracle_topic("POLICY_CONTRACT")), {"cost": ("POLICY_COST", 4, "decimal(20,4)")}
     ).select(canonical_key(F.lit(ins.ORACLE), F.col("pk")).alias("canonical_policy_key"), "cost")
     costs = units.join(ss_terms, "policy_terms_id").select("canonical_policy_key", "cost").unionByName(or_terms)
-    per_policy = costs.groupBy("canonical_policy_key").agg(
-        F.sum("cost").alias("cost"), F.count("cost").alias("n_costs")
-    )
+    return costs.groupBy("canonical_policy_key").agg(F.sum("cost").alias("cost"), F.count("cost").alias("n_costs"))
+
+
+def live_policy_cost(state: DataFrame) -> DataFrame:
+    """Live policies per system and the exact total cost of their current terms.
+
+    Costs are summed per policy first, so the join is one row per policy.
+    """
+    policies = silver_policy(state).select("canonical_policy_key", "source_system")
     return (
-        policies.join(per_policy, "canonical_policy_key", "left")
+        policies.join(policy_costs(state), "canonical_policy_key", "left")
         .groupBy("source_system")
         .agg(
             F.count("*").alias("live_policies"),

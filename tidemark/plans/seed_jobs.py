@@ -24,7 +24,7 @@ from tidemark.plans import prep_jobs
 from tidemark.presets import insurance as ins
 from tidemark.session import run_dir
 from tidemark.sources.jdbc import write_jdbc
-from tidemark.sources.sinks import parquet_stage
+from tidemark.sources.sinks import bucketed, parquet_stage
 
 Writer = Callable[[DataFrame, str, str], DataFrame]
 
@@ -94,3 +94,21 @@ def seed_source_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seed load into Parquet stand-ins of both databases, as a load log."""
     folder = run_dir(spark, "seed-load")
     return load_log(load(seed_tables(spark, data_dir), parquet_writer(folder)))
+
+
+def child_table_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Shred both systems' policies into their stored child tables and flatten these back to one row per policy.
+
+    All tables have the same buckets of the policy id, so neither writing nor
+    joining them moves a row after the policies were dealt once.
+    """
+    out = out_dir or run_dir(spark, "child_tables")
+    policies = feeds.one_per_id(feeds.with_code_categories(prep_jobs.split_policies(spark, data_dir)))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    policies = bucketed(policies.repartition(buckets, "id"), f"{out}/policies", "id")
+    flat = []
+    for system in ins.SYSTEMS:
+        stored = {name: bucketed(table, f"{out}/{system}/{name}", table.columns[0])
+                  for name, table in seed.child_tables(policies, system).items()}
+        flat.append(seed.joined_children(stored, system))
+    return flat[0].unionByName(flat[1])

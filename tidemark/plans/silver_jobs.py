@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import cdc, identity, marts, quality, silver
+from tidemark.operators import cdc, identity, marts, portfolio, quality, silver
 from tidemark.plans.cdc_jobs import (
     CLAIM_TOPICS, CLIENT_TOPICS, HOLDER_TOPICS, POLICY_TOPICS, UNIT_TOPICS, state_of,
 )
@@ -326,3 +326,22 @@ def portfolio_export_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     base = tables["policy"].select("canonical_policy_key")
     _, checks = marts.portfolio_wide(base, {e.entity: tables[e.entity] for e in ins.EXTENSIONS})
     return checks
+
+
+def unified_holder_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer of both insurers with live policies, their cost, claims and payouts."""
+    terms = ins.EXTENSION_BY_ENTITY["policy_terms"]
+    state = state_of(spark, data_dir, POLICY_TOPICS + UNIT_TOPICS + CLAIM_TOPICS + (terms.sqlserver_topic, terms.oracle_topic), stored=True)
+    links = identity_links(spark, data_dir)
+    policy_links = table_replace(identity.policy_holder_link(silver.silver_policy(state), links), run_dir(spark, "policy_links"))
+    return portfolio.holder_portfolio(state, links, policy_links)
+
+
+def loss_experience_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What both insurers earn and pay in each flood zone."""
+    extensions = [ins.EXTENSION_BY_ENTITY[name] for name in ("risks", "premium_financial")]
+    own = tuple(t for e in extensions for t in (e.sqlserver_topic, e.oracle_topic))
+    inventory_rows = cdc.schema_inventory(read_bronze(spark, data_dir, own)).collect()
+    state = state_of(spark, data_dir, POLICY_TOPICS + UNIT_TOPICS + CLAIM_TOPICS + own, stored=True)
+    units = silver.silver_policy_unit(state)
+    return portfolio.zone_experience(state, *[silver.silver_extension(state, inventory_rows, e, units) for e in extensions])

@@ -51,21 +51,26 @@ def member_lines(member_suffix: str):
     return emit
 
 
-def read_zipped_csv(spark: SparkSession, path: str, schema: str, member_suffix: str = ".TXT",
-                    archive_glob: str = "*.zip") -> DataFrame:
-    """Every headerless CSV line of the matching members of the zip archives under ``path``.
+def parse_archives(archives: DataFrame, schema: str, member_suffix: str = ".TXT") -> DataFrame:
+    """Every headerless CSV line of the matching members of zip archives (``path``, ``content``).
 
     The result has the fields of ``schema`` plus ``archive`` and ``member``
     naming where each row came from. Empty fields are NULL; a field that does
     not parse as its type is NULL too.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", archive_glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    lines = files.mapInPandas(member_lines(member_suffix), LINE_SCHEMA)
+    lines = archives.select("path", "content").mapInPandas(member_lines(member_suffix), LINE_SCHEMA)
     parsed = lines.select("archive", "member", F.from_csv("line", schema).alias("r"))
     return parsed.select("r.*", "archive", "member")
 
 
+def read_zipped_csv(spark: SparkSession, path: str, schema: str, member_suffix: str = ".TXT",
+                    archive_glob: str = "*.zip") -> DataFrame:
+    """:func:`parse_archives` of all archives under the folder ``path``."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", archive_glob)
+             .option("recursiveFileLookup", "true").load(path))
+    return parse_archives(files, schema, member_suffix)
+
+
 def read_name_archives(spark: SparkSession, path: str) -> DataFrame:
     """First-name counts (state, sex, year, first_name, count) from per-state zip archives."""
     return read_zipped_csv(spark, path, NAME_COUNT_SCHEMA).drop("archive", "member")

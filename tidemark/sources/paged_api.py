@@ -170,3 +170,20 @@ def read_paged(spark: SparkSession, url: str, schema: T.StructType, page_size: i
     rec = pages.select("page", F.explode(_records(F.col("body"), records_field, schema)).alias("r"))
     return rec.select("page", *[F.col("r")[f.name].alias(f.name) for f in schema.fields])
 
+
+
+def fetched_records(pages: DataFrame, schema: T.StructType, records_field: str = "records") -> DataFrame:
+    """The records of pages that are already stored as they were fetched: ``run_id``, ``skip`` and ``body``.
+
+    A run ends before its first empty page. Pages fetched twice count once,
+    records as often as the pages have them. An unreadable page before the end
+    of its run, such as an error message, raises when it is read.
+    """
+    records = _records(F.col("body"), records_field, schema)
+    size = F.when(_unreadable(F.col("body"), records_field), None).otherwise(F.size(records))
+    ends = pages.groupBy(F.col("run_id").alias("run")).agg(F.min(F.when(size == 0, F.col("skip"))).alias("end"))
+    filled = pages.join(ends, F.col("run_id").eqNullSafe(F.col("run"))).where(F.col("end").isNull() | (F.col("skip") < F.col("end")))
+    fault = F.raise_error(F.concat(F.lit("no readable records in run "), F.col("run_id"), F.lit(" at "), F.col("skip")))
+    checked = F.when(size.isNull(), fault.cast(T.ArrayType(schema))).otherwise(records)
+    once = filled.dropDuplicates(["run_id", "skip"])
+    return once.select("run_id", "skip", F.explode(checked).alias("r")).select("run_id", "skip", "r.*")

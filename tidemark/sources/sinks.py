@@ -114,3 +114,20 @@ def rolling_parquet(df: DataFrame, path: str, rows_per_file: int = 1_000_000) ->
     """Snappy Parquet that starts a new file every ``rows_per_file`` rows within each task."""
     df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).option("compression", "snappy").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def bucketed(df: DataFrame, path: str, key: str) -> DataFrame:
+    """``df`` stored in as many buckets of ``key`` as there are shuffle partitions, and read back.
+
+    Tables of equal buckets are joined on their keys without a shuffle. ``df``
+    should be partitioned by ``key``, or every task writes to every bucket.
+    """
+    spark = df.sparkSession
+    name = f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    table.schema  # looks the table up now, while the catalog has it
+    # The files stay: the catalog only lends its knowledge of the buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table
