@@ -33,3 +33,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     with shuffles_deleted(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """As :func:`stored`, but the files are deleted at the end; only for what no later result reads."""
+    spark, path = df.sparkSession, run_dir(df.sparkSession, job)
+    with shuffles_deleted(spark):
+        df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
