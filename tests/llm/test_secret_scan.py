@@ -1,7 +1,7 @@
 import random
 
 from tidemark.llm.automata import FormatAutomaton
-from tidemark.llm.secret_scan import CredentialFormats, find_credentials, known_credentials, learn_formats
+from tidemark.llm.secret_scan import CredentialFormats, find_credentials, known_credentials, known_formats, learn_formats
 
 
 def _hex(rng, n=40):
@@ -47,3 +47,21 @@ def test_known_credentials_by_hand(spark):
     formats = learn_formats(df)
     rows = {r["doc_id"]: [(s["kind"], s["start"]) for s in r["spans"]] for r in find_credentials(df, formats).collect()}
     assert rows == {1: [("assign", 2), ("access", 43), ("hex", 64)], 2: [], 3: []}
+
+
+def test_bare_credentials_in_a_few_documents(spark):
+    # All strings are made up for the test.
+    rng = random.Random(4)
+    upper = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(n))
+    token = lambda n: "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(n))
+    texts = [f"use {token(40)} here" for _ in range(5)] + [
+        "see www.garden-guide24.org/spring/2021 there", "in /home/user7/notes/report-2024.txt", "from 2024-05-01T10.11.12Z on", None, "plain words"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    find = lambda rows: {r["doc_id"]: len(r["spans"]) for r in find_credentials(rows, known_formats()).collect()}
+    assert find(df) == {i: int(i < 5) for i in range(10)}
+    assert find(df.where("doc_id = 2")) == {2: 1}
+
+
+def test_made_up_and_ordinary_strings_are_told_apart():
+    rng, formats = random.Random(5), known_formats()
+    assert sum(formats.fits(_hex(rng)) for _ in range(200)) >= 190

@@ -1,8 +1,9 @@
-"""Long strings with letters and digits that are no credentials: host names, paths, file names, identifiers."""
+"""Labelled strings with letters and digits: made-up credentials of each kind, and host names, paths and the like, which are none."""
 
 from __future__ import annotations
 
 import random
+import string
 
 _WORDS = """about access account archive article backup before between black blog book branch business calendar category
 center change chapter city client cloud color comment common company config contact content country customer data date
@@ -45,3 +46,16 @@ def ordinary_strings(number: int = 600) -> list[str]:
         if len(made) >= 16:
             found[made] = None
     return list(found)
+
+
+def made_up_credentials(number: int = 300) -> dict[str, list[str]]:
+    """Always the same strings for each kind of credential; none of them was ever valid."""
+    rng = random.Random(12)
+    some = lambda letters, *lengths: "".join(rng.choice(letters) for _ in range(rng.choice(lengths)))
+    upper, plain = string.ascii_uppercase + string.digits, string.ascii_letters + string.digits
+    makers = {
+        "assign": [lambda: some(plain, 20, 24, 32, 40), lambda: some(plain + "+/", 40, 44) + "=", lambda: f"{some('ps', 1)}k_{some(plain, 24, 32)}"],
+        "access": [lambda: "AKIA" + some(upper, 16)],
+        "hex": [lambda: some("0123456789abcdef", 32, 40, 64)],
+    }
+    return {kind: [makes[i % len(makes)]() for i in range(number)] for kind, makes in makers.items()}

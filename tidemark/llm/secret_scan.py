@@ -1,11 +1,11 @@
 """Find credentials in text: by known patterns, and by the formats learnt from them.
 
 Passwords and tokens in assignments, access keys and long hexadecimal numbers
-are found by patterns. They serve as labelled examples, from which an automaton
-is inferred for each kind; one for ordinary strings is inferred from host names,
-paths and the like, never from the texts, where unknown credentials may be most
-of the long strings. Every other long string
-with letters and digits is then scored: it is a credential if it fits one of
+are found by patterns. From labelled examples, made up or from a corpus, an
+automaton is inferred for each kind; one for ordinary strings is inferred from
+host names, paths and the like, never from the texts, where unknown credentials
+may be most of the long strings. Every other long string with letters and digits
+is then scored: it is a credential if it fits one of
 the credential formats as well as nearly all of the examples do, and better
 than it fits ordinary strings.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from tidemark.llm.automata import FormatAutomaton
 from tidemark.llm.batches import add_columns
-from tidemark.llm.ordinary_strings import ordinary_strings
+from tidemark.llm.ordinary_strings import made_up_credentials, ordinary_strings
 
 #: Kinds of credentials in the order in which spans of one start are listed.
 KINDS = ["assign", "access", "hex", "format"]
@@ -86,10 +86,15 @@ class CredentialFormats:
         return bits is not None and (self.ordinary is None or bits < self.ordinary.bits(text))
 
 
+def known_formats() -> CredentialFormats:
+    """Learnt from made-up credentials of every kind, so a text has the same credentials whatever other texts there are."""
+    return CredentialFormats.learn(made_up_credentials() | {"ordinary": ordinary_strings()})
+
+
 def learn_formats(df: DataFrame, text: str = "text", most_examples: int = 500) -> CredentialFormats:
-    """Learn from the different credentials in all texts, and from ordinary strings.
+    """Learn the formats of a corpus from the different credentials in all its texts, and from ordinary strings.
 
-    At most ``most_examples`` strings of each kind are used: those with the
+    Kinds with few examples are also learnt from made-up ones. At most ``most_examples`` strings of each kind are used: those with the
     lowest hashes, so every run takes the same.
     """
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,6 +111,9 @@ def learn_formats(df: DataFrame, text: str = "text", most_examples: int = 500) -
     examples = {"ordinary": ordinary_strings()}
     for row in sorted(chosen.collect(), key=lambda r: (r["kind"], r["place"])):
         examples.setdefault(row["kind"], []).append(row["value"])
+    for kind, strings in made_up_credentials().items():
+        own = examples.setdefault(kind, [])
+        own += strings[:max(most_examples // 2 - len(own), 0)]
     return CredentialFormats.learn(examples)
 
 
@@ -136,7 +144,7 @@ def spans_text(spans: Column) -> Column:
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: how many of each known kind, and all spans with those found by format."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    found = find_credentials(documents, learn_formats(documents), drop=("text",))
+    found = find_credentials(documents, known_formats(), drop=("text",))
     number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("spans", lambda s: s["kind"] != "format")
     return found.select(
