@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import cdc_jobs, silver_jobs
+from tidemark.sources.sinks import read_current
 
 
 def _live(folder):
@@ -83,3 +84,12 @@ def test_holder_portfolio_adds_up(spark, data_root, name):
             own = [claims[p] for p in link["policies"] if p in claims]
             row = by_holder[link["canonical_holder_id"]]
             assert (row["claims"], row["building_claims_paid"]) == (sum(n for n, _ in own), sum((p for _, p in own), Decimal(0)))
+
+
+def test_link_coverage_is_stored_beside_the_links(spark, small_dir, tmp_path):
+    link = silver_jobs.policy_holder_link(spark, small_dir, False, str(tmp_path))
+    coverage = {r["source_system"]: (r["matched"], r["unmatched"]) for r in read_current(spark, str(tmp_path / "coverage")).collect()}
+    wanted = defaultdict(lambda: [0, 0])
+    for r in link.collect():
+        wanted[r["source_system"]][r["canonical_holder_id"] is None] += 1
+    assert coverage == {system: tuple(n) for system, n in wanted.items()} and wanted

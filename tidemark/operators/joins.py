@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +57,13 @@ def range_lookup(keys: DataFrame, ranges: DataFrame, strata: Sequence[str], tick
     return out.select(*keys.columns, *[F.col(f"_r_v_{v}").alias(v) for v in values])
 
 
+def _with_offsets(rows: DataFrame, offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the offset of their partition and bucket; NULL keys match NULL ones, so no row is lost."""
+    named = offsets.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    return rows.join(named, same).drop(*[f"_of_{k}" for k in keys])
+
+
 def bucketed_row_number(df: DataFrame, partition: Sequence[str], bucket: Column, order: Sequence[Column],
                         name: str = "row_number") -> DataFrame:
     """1-based position of each row in ``order`` within ``partition``.
@@ -71,7 +79,7 @@ def bucketed_row_number(df: DataFrame, partition: Sequence[str], bucket: Column,
     w_prev = Window.partitionBy(*p).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(w_prev), F.lit(0))).drop("_c")
     w_in = Window.partitionBy(*p, "_b").orderBy(*order)
-    return b.join(offsets, p + ["_b"]).withColumn(name, F.col("_off") + F.row_number().over(w_in)).drop("_b", "_off")
+    return _with_offsets(b, offsets, p + ["_b"]).withColumn(name, F.col("_off") + F.row_number().over(w_in)).drop("_b", "_off")
 
 
 def bucketed_running_sum(df: DataFrame, value: str, partition: Sequence[str], bucket: Column,
@@ -83,4 +91,4 @@ def bucketed_running_sum(df: DataFrame, value: str, partition: Sequence[str], bu
     w_prev = Window.partitionBy(*p).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(w_prev), F.lit(0))).drop("_s")
     w_in = Window.partitionBy(*p, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return b.join(offsets, p + ["_b"]).withColumn(name, F.col("_off") + F.sum(value).over(w_in)).drop("_b", "_off")
+    return _with_offsets(b, offsets, p + ["_b"]).withColumn(name, F.col("_off") + F.sum(value).over(w_in)).drop("_b", "_off")

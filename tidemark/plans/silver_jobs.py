@@ -272,17 +272,20 @@ def _policy_link(spark: SparkSession, data_dir: str):
     return policies, identity.policy_holder_link(policies, identity_links(spark, data_dir))
 
 
-def policy_holder_link(spark: SparkSession, data_dir: str, require_all_linked: bool = True) -> DataFrame:
-    """Policies with their canonical holder; fails if the grain changed or a policy has no holder link."""
+def policy_holder_link(spark: SparkSession, data_dir: str, require_all_linked: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Policies with their canonical holder, stored beside ``coverage``, the matched and unmatched policies of each system.
+
+    Fails if the grain changed or a policy has no holder link.
+    """
+    out = out_dir or run_dir(spark, "policy_holder_link")
     policies, link = _policy_link(spark, data_dir)
-    stats = identity.single_rows(
-        policies.agg(F.count("*").alias("policies")),
-        link.agg(F.count("*").alias("rows"), F.count_if(F.col("canonical_holder_id").isNull()).alias("unmatched")),
-    ).collect()[0]
-    if stats["rows"] != stats["policies"]:
-        raise ValueError(f"policy-holder link changed the policy grain: {stats.asDict()}")
-    if require_all_linked and stats["unmatched"]:
-        raise ValueError(f"{stats['unmatched']} policies have no holder link")
+    link = table_replace(link, f"{out}/links")
+    coverage = table_replace(identity.link_coverage(link), f"{out}/coverage").collect()
+    rows, unmatched = (sum(r[c] for r in coverage) for c in ("policies", "unmatched"))
+    if rows != (n := policies.count()):
+        raise ValueError(f"policy-holder link has {rows} rows for {n} policies")
+    if require_all_linked and unmatched:
+        raise ValueError(f"{unmatched} policies have no holder link")
     return link
 
 
