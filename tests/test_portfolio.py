@@ -93,3 +93,10 @@ def test_link_coverage_is_stored_beside_the_links(spark, small_dir, tmp_path):
     for r in link.collect():
         wanted[r["source_system"]][r["canonical_holder_id"] is None] += 1
     assert coverage == {system: tuple(n) for system, n in wanted.items()} and wanted
+
+
+def test_published_identities_replace_earlier_ones(spark, data_root, tmp_path):
+    for name in ("odd", "sf0.001"):
+        row = silver_jobs.verified_publish(spark, os.path.join(data_root, name), out_dir=str(tmp_path)).first()
+        assert read_current(spark, str(tmp_path / "holder_links")).count() == row["stored_links"] > 0
+        assert read_current(spark, str(tmp_path / "canonical_holders")).count() == row["stored_canonical_ids"]

@@ -197,15 +197,18 @@ def publish_identity(links: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     return stored_links, stored_canonical
 
 
-def verified_publish(spark: SparkSession, data_dir: str, publish: bool = True) -> DataFrame:
-    """Publish the identity tables and measure what was stored, as one row; fails if the counts differ."""
+def verified_publish(spark: SparkSession, data_dir: str, publish: bool = True, out_dir: str | None = None) -> DataFrame:
+    """Publish the identity tables and measure what was stored, as one row; fails if the counts differ.
+
+    Tables published in ``out_dir`` before are replaced.
+    """
     if not publish:
         raise identity.IdentityError("publishing is off")
     links = resolve_identity(*_identity_inputs(spark, data_dir))
     systems = F.count_if(F.col("source_system_count") == 2)
     wanted = identity.single_rows(links.agg(F.count("*").alias("links")), identity.canonical_holders(links).agg(
         F.count("*").alias("ids"), systems.alias("cross"))).first()
-    stored_links, canonical = publish_identity(links, run_dir(spark, "holder_identity"))
+    stored_links, canonical = publish_identity(links, out_dir or run_dir(spark, "holder_identity"))
     counts = identity.single_rows(
         stored_links.agg(F.count("*").alias("stored_links"),
                          F.count_distinct("source_system", "holder_context").alias("distinct_link_keys")),
