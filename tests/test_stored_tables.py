@@ -17,13 +17,16 @@ from tidemark.streaming import bronze as bz
 
 def test_batch_that_runs_again_is_stored_once(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/cdc_log.parquet")
-    table = f"{run_dir(spark, 't-again')}/bronze"
+    base = run_dir(spark, "t-again")
+    table = f"{base}/bronze"
     bz.ensure_bronze_table(spark, table)
-    write = bz._batch_append(table, "some-checkpoint")
+    write = bz.BatchLoads(table, f"{base}/checkpoint")
     # The second call stands for a restart after the append but before the stream's own commit.
     write(log, 0)
+    write.finish(spark)
     write(log, 0)
     write(log.limit(5), 1)
+    write.finish(spark)
     assert bz.read_bronze_table(spark, table).count() == log.count() + 5
 
 

@@ -87,6 +87,69 @@ def test_incremental_state_equals_full_rebuild_in_any_batch_order(spark, log, pa
     assert _same_multiset(bz.read_state(spark, f"{base}/state"), want, list(bz.STATE_COLUMNS))
 
 
+def test_small_batch_writes_only_the_keys_it_changes(spark, log, monkeypatch):
+    base = run_dir(spark, "t-changes")
+    written, published = [], []
+    replace = bz.table_replace
+    monkeypatch.setattr(bz, "table_replace", lambda df, path: published.append(path) or replace(df, path))
+    merge = bz.merge_state
+    monkeypatch.setattr(bz, "merge_state", lambda state, events: written.append(events.count()) or merge(state, events))
+    source = lambda: _records(spark, f"{base}/landing/*", log)
+    _land(log, f"{base}/landing/a")
+    bz.cdc_incremental_apply(source(), f"{base}/state", f"{base}/ckpt")
+    before = bz.read_state(spark, f"{base}/state").count()
+    events = cdc.live_keys(cdc.parse_events(log)).limit(3).select("topic", "partition", "offset").collect()
+    again = [(F.col("topic") == e["topic"]) & (F.col("partition") == e["partition"]) & (F.col("offset") == e["offset"]) for e in events]
+    _land(log.where(again[0] | again[1] | again[2]), f"{base}/landing/b")
+    bz.cdc_incremental_apply(source(), f"{base}/state", f"{base}/ckpt")
+    assert written[0] > 100 and written[1] == 3
+    assert len(published) == 2
+    assert bz.read_state(spark, f"{base}/state").count() == before
+
+
+def test_capped_replay_comes_in_several_small_batches(spark, log):
+    base = run_dir(spark, "t-capped")
+    source = log.limit(250)
+    sizes = []
+    stream = bz.capped_replay(source, f"{base}/records", most=100)
+    query = stream.writeStream.option("checkpointLocation", f"{base}/ckpt").trigger(availableNow=True).foreachBatch(
+        lambda batch, _: sizes.append(batch.count())).start()
+    query.awaitTermination()
+    assert len(sizes) >= 3 and max(sizes) <= 100 and sum(sizes) == 250
+
+
+def test_many_batches_leave_few_files(spark, log, monkeypatch):
+    monkeypatch.setattr(bz, "BATCHES_PER_LOAD", 3)
+    base = run_dir(spark, "t-loads")
+    table = f"{base}/bronze"
+    some = spark.createDataFrame(log.where(F.col("topic").endswith("POLICY") | F.col("topic").endswith("Policy")).limit(70).collect(), log.schema)
+    first, second = some.limit(40), some.exceptAll(some.limit(40))
+    for i, (part, append) in enumerate([(first, bz.bronze_stream_ingest), (second, bz.bronze_stream_ingest)]):
+        _land_in_files(part.coalesce(1), f"{base}/landing/{i}", 10)
+        stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/landing/*")
+        append(stream.select(*bz.RECORD_COLUMNS), table, f"{base}/ckpt")
+    stored = bz.read_bronze_table(spark, table)
+    assert _same_multiset(stored, some, BROKER + ["source_system"])
+    # 7 batches make 3 loads
+    topics = some.select("topic").distinct().count()
+    assert len(stored.inputFiles()) <= 3 * topics
+
+
+def test_repeated_positions_in_different_batches_are_stored_once(spark, log, monkeypatch):
+    monkeypatch.setattr(bz, "BATCHES_PER_LOAD", 2)
+    base = run_dir(spark, "t-repeats")
+    some = cdc.distinct_positions(log).limit(20).coalesce(1)
+    for i in range(3):
+        _land(some, f"{base}/landing/{i}")
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", "1").parquet(f"{base}/landing/*")
+    bz.bronze_idempotent_append(stream.select(*bz.RECORD_COLUMNS), f"{base}/bronze", f"{base}/ckpt")
+    assert bz.read_bronze_table(spark, f"{base}/bronze").count() == 20
+
+
+def _land_in_files(df, folder, rows):
+    df.write.option("maxRecordsPerFile", rows).parquet(folder)
+
+
 def test_topic_activity_restart_does_not_double_count(spark, log, parts):
     base = run_dir(spark, "t-activity")
     landing, table, ckpt = f"{base}/landing", f"{base}/activity", f"{base}/ckpt"

@@ -22,9 +22,11 @@ def _log(data_dir: str) -> str:
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the whole log, at most 10,000 records per micro-batch."""
     base = run_dir(spark, "bronze_ingest")
     table = f"{base}/bronze"
-    bz.bronze_stream_ingest(bz.broker_records(spark, path=_log(data_dir)), table, f"{base}/checkpoint")
+    records = bz.capped_replay(spark.read.parquet(_log(data_dir)), f"{base}/records")
+    bz.bronze_stream_ingest(records, table, f"{base}/checkpoint")
     return bz.read_bronze_table(spark, table)
 
 

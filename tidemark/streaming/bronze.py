@@ -6,16 +6,17 @@ Sources. In production the change records come from the broker topics
 micro-batch, failing on data loss). A stored Bronze-shaped Parquet table or a
 landing folder of such files can be replayed instead through Spark's file
 source, capped at ``max_files_per_trigger`` files per micro-batch; that is
-what the jobs use when given a path.
+what the jobs use when given a path. :func:`capped_replay` first cuts the
+files to the same number of records that a broker read would take at once.
 
 Sinks. The Bronze table is a Parquet table partitioned by ``topic`` at a path.
 Several jobs append to it (the main ingest, backfills), each under its own
-checkpoint, so appends go through ``foreachBatch``: each micro-batch is written
-once, and a marker under the job's checkpoint records that batch ``id`` was
-stored, so a batch that Spark replays after a failure is not written twice.
-Current-state and activity tables are versioned (see
-:mod:`tidemark.sources.sinks`): every micro-batch publishes a complete new
-version, and readers switch to it atomically once it is complete.
+checkpoint, so appends go through ``foreachBatch``: micro-batches are kept under
+the job's checkpoint and enter the table ``BATCHES_PER_LOAD`` at a time, so that
+frequent triggers don't leave a small file per topic each
+(:class:`BatchLoads`). Current-state and activity tables are versioned (see
+:mod:`tidemark.sources.sinks`): readers switch to a new version atomically once
+it is complete.
 
 None of these jobs collects data to the driver; the only driver-side values
 are the per-batch topic names and offset ranges, bounded by the number of
@@ -25,9 +26,11 @@ topic partitions.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
@@ -41,10 +44,17 @@ BRONZE_SCHEMA = ("source_system string, topic string, partition int, offset bigi
                  "kafka_timestamp timestamp, key_raw binary, value_raw binary, ingested_at timestamp")
 RECORD_COLUMNS = ("topic", "partition", "offset", "kafka_timestamp", "key_raw", "value_raw")
 STATE_COLUMNS = ("source_system", "topic", "pk", "op", "partition", "offset", "kafka_timestamp")
+STATE_SCHEMA = ("source_system string, topic string, pk string, op string, partition int, offset bigint, "
+                "kafka_timestamp timestamp")
 
 TRIGGER_AVAILABLE_NOW = "availableNow"
 TRIGGER_EVERY_30S = "processingTime"
 MAX_OFFSETS_PER_TRIGGER = 10_000
+#: Micro-batches that enter a table together. With a trigger every 30 seconds, rows are there within ten minutes.
+BATCHES_PER_LOAD = 20
+#: Keeps a stream's state on the executors' disks rather than in their memory.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -119,6 +129,16 @@ def broker_records(spark: SparkSession, *, path: str | None = None, kafka: dict
     return records
 
 
+def capped_replay(log: DataFrame, folder: str, most: int = MAX_OFFSETS_PER_TRIGGER) -> DataFrame:
+    """A stream of the stored broker records ``log`` in micro-batches of at most ``most`` records.
+
+    The file source takes whole files, so the records are first stored in
+    ``folder`` as files of that length, of which each trigger reads one.
+    """
+    log.select(*RECORD_COLUMNS).write.mode("errorifexists").option("maxRecordsPerFile", most).parquet(folder)
+    return broker_records(log.sparkSession, path=folder, max_files_per_trigger=1)
+
+
 def bronze_rows(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of stored Bronze rows (all eight columns) replayed from Parquet files."""
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
@@ -165,20 +185,62 @@ def read_bronze_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).parquet(table).select(*BRONZE_COLUMNS)
 
 
-def _batch_append(table: str, checkpoint: str, prepare=None):
-    """A ``foreachBatch`` function storing each micro-batch in ``table`` once.
+def stored_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the micro-batches that are completely stored in ``folder``, in order."""
+    fs, p = _fs(spark, folder)
+    found = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    return sorted(int(name) for name in found if name.isdigit() and path_exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+
+class BatchLoads:
+    """A ``foreachBatch`` function that appends micro-batches to ``table`` in larger loads, each row once.
 
-    Each batch has partitions of its own, named for its checkpoint and number.
-    A batch that Spark runs again after a failure replaces what it had stored.
+    Every batch is first stored under ``checkpoint``. The last batch of each
+    ``BATCHES_PER_LOAD`` writes all of them to partitions of their own; so does
+    :meth:`finish` with those that remain when a stream has drained. Batches and
+    loads that are written again, after a failure or because more batches have
+    joined them, replace what they had stored. ``prepare`` is given the rows of
+    a load and what other loads of the table hold, and returns the rows to store.
     """
-    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare is not None else batch
-        (out.select(*BRONZE_COLUMNS, F.lit(f"{stream}-{batch_id}").alias("load"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "load").parquet(table))
+    def __init__(self, table: str, checkpoint: str, prepare: Callable[[DataFrame, DataFrame], DataFrame] | None = None):
+        self.table, self.folder, self.prepare = table, f"{checkpoint}/batches", prepare
+        self.stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+        self.own: set[int] = set()
 
-    return write
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.select(*BRONZE_COLUMNS).write.mode("overwrite").parquet(f"{self.folder}/{batch_id}")
+        # Earlier loads are complete, and Spark has committed their batches before it began this one.
+        past = {b for b in self.own if b // BATCHES_PER_LOAD < batch_id // BATCHES_PER_LOAD}
+        for done in past:
+            fs, p = _fs(spark, f"{self.folder}/{done}")
+            fs.delete(p, True)
+        self.own = self.own - past | {batch_id}
+        if (batch_id + 1) % BATCHES_PER_LOAD == 0:
+            self.finish(spark)
+
+    def finish(self, spark: SparkSession) -> None:
+        """Write the newest load as far as its batches have come."""
+        found = stored_batches(spark, self.folder)
+        if not found:
+            return
+        load = found[-1] // BATCHES_PER_LOAD
+        rows = spark.read.schema(BRONZE_SCHEMA).parquet(*[f"{self.folder}/{b}" for b in found if b // BATCHES_PER_LOAD == load])
+        name = f"{self.stream}-from-{load * BATCHES_PER_LOAD}"
+        if self.prepare is not None:
+            stored = spark.read.schema(f"{BRONZE_SCHEMA}, load string").parquet(self.table)
+            rows = self.prepare(rows, stored.where(~F.col("load").eqNullSafe(name)))
+        # One file for each topic, or several if it has many rows.
+        (rows.select(*BRONZE_COLUMNS, F.lit(name).alias("load")).hint("rebalance", "topic")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "load").parquet(self.table))
+
+
+def _append(rows: DataFrame, loads: BatchLoads, checkpoint: str, trigger: str) -> StreamingQuery:
+    query = _finish(_start(rows.writeStream.option("checkpointLocation", f"{checkpoint}/stream").foreachBatch(loads), trigger), trigger)
+    if trigger == TRIGGER_AVAILABLE_NOW:
+        loads.finish(rows.sparkSession)
+    return query
 
 
 def bronze_stream_ingest(records: DataFrame, table: str, checkpoint: str,
@@ -190,10 +252,7 @@ def bronze_stream_ingest(records: DataFrame, table: str, checkpoint: str,
     """
     spark = records.sparkSession
     ensure_bronze_table(spark, table)
-    writer = (to_bronze(records).writeStream
-              .option("checkpointLocation", f"{checkpoint}/stream")
-              .foreachBatch(_batch_append(table, checkpoint)))
-    return _finish(_start(writer, trigger), trigger)
+    return _append(to_bronze(records), BatchLoads(table, checkpoint), checkpoint, trigger)
 
 
 def sqlserver_topics() -> list[str]:
@@ -213,53 +272,35 @@ def bronze_topic_backfill(records: DataFrame, table: str, checkpoint: str,
         raise FileNotFoundError(f"Bronze table {table} does not exist; run the ingest first")
     chosen = list(topics) if topics is not None else sqlserver_topics()
     kept = records.where(F.col("topic").isin(*chosen))
-    writer = (to_bronze(kept).writeStream
-              .option("checkpointLocation", f"{checkpoint}/stream")
-              .foreachBatch(_batch_append(table, checkpoint)))
-    return _finish(_start(writer, TRIGGER_AVAILABLE_NOW), TRIGGER_AVAILABLE_NOW)
+    return _append(to_bronze(kept), BatchLoads(table, checkpoint), checkpoint, TRIGGER_AVAILABLE_NOW)
 
 
-def new_positions(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of ``batch`` whose (topic, partition, offset) is not yet in ``stored``, one per position.
+def new_positions(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows whose (topic, partition, offset) is not yet in ``stored``; of repeated ones the first ingested.
 
-    Only the stored rows within each topic partition's offset range in the
-    batch take part in the anti-join: the topic filter prunes the table's
-    topic folders, and the range table (one row per topic partition in the
-    batch, so bounded by the broker's partition count) is broadcast.
+    Of the stored rows only those within each topic's offset range in ``rows``
+    take part in the anti-join: the topic prunes the table's folders, and the
+    literal bounds reach the scan, which skips files and row groups outside them.
     """
-    first = cdc.distinct_positions(batch)
-    ranges = first.groupBy("topic", "partition").agg(
-        F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
-    spans = ranges.groupBy("topic").agg(F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).collect()
+    rest = [c for c in BRONZE_COLUMNS if c not in cdc.POSITION]
+    first = rows.groupBy(*cdc.POSITION).agg(F.min_by(F.struct(*rest), "ingested_at").alias("row")).select(*cdc.POSITION, "row.*")
+    spans = rows.groupBy("topic").agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
     if not spans:
         return first
-    # Literal bounds reach the scan, which skips files and row groups outside them.
-    within = F.col("offset").between(min(r["lo"] for r in spans), max(r["hi"] for r in spans))
-    candidates = (stored.where(F.col("topic").isin(*[r["topic"] for r in spans]) & within)
-                  .join(F.broadcast(ranges), ["topic", "partition"])
-                  .where(F.col("offset").between(F.col("_lo"), F.col("_hi")))
-                  .select(*cdc.POSITION))
-    return first.join(candidates, list(cdc.POSITION), "left_anti")
+    within = reduce(Column.__or__, [(F.col("topic") == r["topic"]) & F.col("offset").between(r["low"], r["high"]) for r in spans])
+    return first.join(stored.where(within).select(*cdc.POSITION), list(cdc.POSITION), "left_anti")
 
 
 def bronze_idempotent_append(records: DataFrame, table: str, checkpoint: str,
                              trigger: str = TRIGGER_AVAILABLE_NOW) -> StreamingQuery:
     """Append records so each log position is stored exactly once.
 
-    Positions repeated within a micro-batch are dropped, positions already in
-    the table are skipped, and the table is read afresh for every batch, so
+    Positions repeated within a load are dropped, positions already in the
+    table are skipped, and the table is read afresh for every load, so
     replays, overlapping backfills and second runs leave it unchanged.
     """
-    spark = records.sparkSession
-    ensure_bronze_table(spark, table)
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return new_positions(batch, read_bronze_table(batch.sparkSession, table))
-
-    writer = (to_bronze(records).writeStream
-              .option("checkpointLocation", f"{checkpoint}/stream")
-              .foreachBatch(_batch_append(table, checkpoint, prepare)))
-    return _finish(_start(writer, trigger), trigger)
+    ensure_bronze_table(records.sparkSession, table)
+    return _append(to_bronze(records), BatchLoads(table, checkpoint, new_positions), checkpoint, trigger)
 
 
 # ---------------------------------------------------------------- current state
@@ -282,23 +323,59 @@ def live_state(state: DataFrame) -> DataFrame:
     return state.where(F.col("op") != "d").select(*STATE_COLUMNS)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start inside keep their state on disk, unless the session names a state store itself."""
+    chosen = spark.conf.get(STATE_PROVIDER, "")
+    spark.conf.set(STATE_PROVIDER, chosen or DISK_STATE)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_PROVIDER)
+
+
 def cdc_incremental_apply(records: DataFrame, state_table: str, checkpoint: str,
                           trigger: str = TRIGGER_AVAILABLE_NOW) -> StreamingQuery:
     """Keep the current state of every key up to date from the change stream.
 
-    Each micro-batch is parsed into keyed events, merged with the previous
-    state (delete markers included) and published as a new complete version of
-    ``state_table``. After any sequence of batches the live rows equal a full
-    rebuild of the current state over the same records.
+    The newest event of each key, delete markers included, is in the stream's
+    state store. A micro-batch writes only the keys that it has events of. Once
+    the stream has drained, and after every ``BATCHES_PER_LOAD`` batches, these
+    changes are merged into a new complete version of ``state_table``. After any
+    sequence of batches the live rows equal a full rebuild of the current state
+    over the same records.
     """
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    changes = f"{checkpoint}/changes"
+    own: list[str] = []
+
+    def publish(spark: SparkSession) -> None:
+        found = [f"{changes}/{b}" for b in stored_batches(spark, changes)]
         previous = read_current(spark, state_table) if _has_version(spark, state_table) else None
-        events = cdc.parse_events(to_bronze(batch))
-        table_replace(merge_state(previous, events), state_table)
+        if found or previous is None:
+            changed = spark.read.schema(STATE_SCHEMA).parquet(*found) if found else spark.createDataFrame([], STATE_SCHEMA)
+            table_replace(merge_state(previous, changed), state_table)
+        # What an interrupted run has left is merged again each time, which changes nothing.
+        while own:
+            fs, p = _fs(spark, own.pop())
+            fs.delete(p, True)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        path = f"{changes}/{batch_id}"
+        batch.select(*STATE_COLUMNS).write.mode("overwrite").parquet(path)
+        own.append(path)
+        if (batch_id + 1) % BATCHES_PER_LOAD == 0:
+            publish(batch.sparkSession)
 
-    writer = (records.writeStream.option("checkpointLocation", f"{checkpoint}/stream").foreachBatch(apply))
-    return _finish(_start(writer, trigger), trigger)
+    spark = records.sparkSession
+    newest = cdc.latest_state(cdc.parse_events(to_bronze(records)).select(*STATE_COLUMNS), keep_deletes=True)
+    writer = newest.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/stream").foreachBatch(keep)
+    with state_on_disk(spark):
+        query = _start(writer, trigger)
+    _finish(query, trigger)
+    if trigger == TRIGGER_AVAILABLE_NOW:
+        publish(spark)
+    return query
 
 
 def _has_version(spark: SparkSession, path: str) -> bool:
