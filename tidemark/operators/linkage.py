@@ -85,7 +85,7 @@ def claim_policy_edges(policies: DataFrame, claims: DataFrame, width_days: int =
     return grade_pairs(candidate_pairs(policies, claims, width_days))
 
 
-def _with_records(edges: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
+def linked_records(edges: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
     clm = one_per_id(claims).select(
         F.col("id").alias("claim_record_id"), F.struct(*fp.CLAIM_SIGNATURE_COLUMNS).alias("claim_sig"))
     pol = one_per_id(policies).select(
@@ -93,14 +93,13 @@ def _with_records(edges: DataFrame, policies: DataFrame, claims: DataFrame) -> D
     return edges.join(clm, "claim_record_id").join(pol, "policy_record_id")
 
 
-def match_metrics(edges: DataFrame, policies: DataFrame, claims: DataFrame) -> DataFrame:
-    """One row: pairs and exact distinct claims, policies, record signatures and blocks.
+def match_metrics(e: DataFrame) -> DataFrame:
+    """One row: pairs and exact distinct claims, policies, record signatures and blocks of :func:`linked_records`.
 
     Each distinct count is its own partially aggregated distinct, rather than
-    one aggregate whose distinct counts would multiply every row.
+    one aggregate whose distinct counts would multiply every row. So ``e`` is
+    read six times and should be a stored table.
     """
-    e = _with_records(edges, policies, claims)
-
     def distinct(col: str, name: str) -> DataFrame:
         return e.select(col).distinct().agg(F.count("*").alias(name))
 
@@ -116,7 +115,7 @@ def match_metrics(edges: DataFrame, policies: DataFrame, claims: DataFrame) -> D
 
 def approx_match_metrics(edges: DataFrame, policies: DataFrame, claims: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact pair count and HyperLogLog++ estimates of the distinct counts, in one pass."""
-    e = _with_records(edges, policies, claims)
+    e = linked_records(edges, policies, claims)
     return e.agg(
         F.count("*").alias("pairs"),
         F.approx_count_distinct("claim_record_id", rsd).cast("double").alias("approx_claims"),

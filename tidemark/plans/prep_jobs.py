@@ -61,7 +61,7 @@ def claim_policy_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, pol, clm = claim_edges(spark, data_dir)
-    return linkage.match_metrics(edges, pol, clm)
+    return linkage.match_metrics(parquet_stage(linkage.linked_records(edges, pol, clm), run_dir(spark, "linked_records")))
 
 
 def approx_match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
