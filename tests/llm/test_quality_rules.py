@@ -41,4 +41,15 @@ def test_long_repeated_passage_is_rejected_and_plain_text_kept(spark):
     passage = " ".join(f"p{i}" for i in range(120))
     rows = [(1, plain), (2, f"{passage} {plain} {passage}"), (3, f"{passage} {passage} end")]
     kept = {r["doc_id"]: r["kept"] for r in judge_repetition(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert kept == {1: True, 2: True, 3: False}
+    assert kept == {1: True, 2: False, 3: False}
+
+
+def test_each_limit_rejects_texts_that_pass_the_base_rules(spark):
+    # Made-up words: passages of 24 and 40 words twice, and one of 6 words five and ten times, in otherwise new words.
+    words = lambda kind, n: " ".join(f"{kind}{i}" for i in range(n))
+    phrase = lambda times: " ".join(f"{words('p', 6)} {words(f'n{t}x', 24)}" for t in range(times))
+    rows = [(1, f"{words('p', 24)} {words('w', 300)} {words('p', 24)}"), (2, f"{words('p', 40)} {words('w', 300)} {words('p', 40)}"),
+            (3, f"{phrase(5)} {words('w', 150)}"), (4, phrase(10))]
+    judged = judge_repetition(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert not any(r["base_failed"] for r in judged)
+    assert {r["doc_id"]: r["kept"] for r in judged} == {1: True, 2: False, 3: True, 4: False}
