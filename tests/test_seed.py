@@ -110,3 +110,18 @@ def test_child_tables_are_joined_without_a_shuffle(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("SortMergeJoin") == 14 and "Exchange" not in plan
+
+
+def test_shredding_does_not_broadcast_the_policy_ids(spark, small_dir):
+    from tidemark.operators import seed
+    from tidemark.plans import prep_jobs
+
+    nested = prep_jobs.nest_unit_properties(spark, small_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for table in seed.shred_unit_properties(nested, nested.select("id"), "ORACLE").values():
+            assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+            assert table.count() == nested.where("id IS NOT NULL").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

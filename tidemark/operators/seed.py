@@ -71,7 +71,8 @@ def shred_unit_properties(nested: DataFrame, policy_ids: DataFrame, system: str)
 
     SQL Server tables use PascalCase columns; Oracle tables upper snake case.
     """
-    loaded = nested.join(bounded_broadcast(policy_ids.select("id").distinct()), "id", "left_semi")
+    # The ids grow with the policies, so they are not broadcast here.
+    loaded = nested.join(policy_ids.select("id").distinct(), "id", "left_semi")
     out = {}
     for name, cols in UNIT_STRUCTS.items():
         ss_table, or_table = STRUCT_TABLES[name]
