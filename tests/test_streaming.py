@@ -192,3 +192,23 @@ def test_unknown_trigger_is_an_error(spark, log):
     with pytest.raises(ValueError):
         bz.bronze_stream_ingest(_records(spark, f"{base}/landing/*", log), f"{base}/bronze", f"{base}/ck",
                                 trigger="once")
+
+
+def test_backfill_takes_a_bounded_number_of_records_at_once(spark, small_dir, tmp_path, monkeypatch):
+    from tidemark.plans import stream_jobs
+
+    log = spark.read.parquet(stream_jobs._log(small_dir))
+    wanted = log.where(log["topic"].isin(*bz.sqlserver_topics())).count()
+    sizes, store = [], bz.BatchLoads.__call__
+
+    def counted(self, batch, batch_id):
+        sizes.append(batch.count())
+        store(self, batch, batch_id)
+
+    monkeypatch.setattr(bz.BatchLoads, "__call__", counted)
+    most = -(-log.count() // 6)
+    records = bz.capped_replay(log, f"{tmp_path}/records", most, files=2)
+    bz.ensure_bronze_table(spark, f"{tmp_path}/bronze")
+    bz.bronze_topic_backfill(records, f"{tmp_path}/bronze", f"{tmp_path}/checkpoint")
+    assert len(sizes) > 1 and max(sizes) <= 2 * most
+    assert bz.read_bronze_table(spark, f"{tmp_path}/bronze").count() == sum(sizes) == wanted

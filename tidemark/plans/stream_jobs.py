@@ -17,6 +17,10 @@ from tidemark.sources.tables import table_path
 from tidemark.streaming import bronze as bz
 
 
+#: Files of 10,000 records that a backfill takes at once: a task's memory then doesn't grow with the log.
+BACKFILL_FILES = 20
+
+
 def _log(data_dir: str) -> str:
     return table_path(data_dir, "cdc_log")
 
@@ -31,11 +35,12 @@ def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the SQL Server topics into a freshly bootstrapped Bronze table."""
+    """Backfill the SQL Server topics into a freshly bootstrapped Bronze table, a bounded number of records at a time."""
     base = run_dir(spark, "bronze_backfill")
     table = f"{base}/bronze"
     bz.ensure_bronze_table(spark, table)
-    bz.bronze_topic_backfill(bz.broker_records(spark, path=_log(data_dir)), table, f"{base}/checkpoint")
+    records = bz.capped_replay(spark.read.parquet(_log(data_dir)), f"{base}/records", files=BACKFILL_FILES)
+    bz.bronze_topic_backfill(records, table, f"{base}/checkpoint")
     return bz.read_bronze_table(spark, table)
 
 
