@@ -1,3 +1,4 @@
+import base64
 import random
 
 import numpy as np
@@ -47,6 +48,21 @@ def test_odd_rows(odd_documents):
         assert bool(row["kept"]) == bool(row["text"]) and row["near"] == 1.0
 
 
+def test_written_fingerprints_are_short_and_keep_every_entry(spark):
+    # A made-up text. Written out, an entry takes eight characters, whatever its position.
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcdefgh é") for _ in range(20_000))
+    df = spark.createDataFrame([(text,), (None,)], "text string")
+    kept = fingerprint(df.limit(1)).first()["fingerprint"]
+    written, empty = sorted((r["text_fingerprint"] for r in compare_texts(df, "text", ("text",), ()).collect()), key=len, reverse=True)
+    assert empty == "" and len(written) == 8 * len(kept)
+    entries, at = base64.b64decode(written), -1
+    for i, entry in enumerate(kept):
+        at += entries[6 * i + 5] + 1
+        assert at == entry["position"]
+        assert int.from_bytes(entries[6 * i:6 * i + 5], "big") == (entry["hash"] % (1 << 64)) >> 24
+
+
 def test_compared_texts_are_those_of_the_single_steps(spark, odd_documents):
     pairs = odd_documents.selectExpr("doc_id", "source", "text", "lower(concat(text, ' and more')) AS other")
     rows = compare_texts(pairs, "text", ("text", "other"), ("other",)).collect()

@@ -9,8 +9,8 @@ text says where it is.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
-from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -25,6 +25,8 @@ from tidemark.llm.words import SpanHashes
 
 #: Any 15 characters on end in common are found, so even short texts that share most of their words are alike.
 GRAM, WINDOW = 8, 8
+#: Bytes of text that are compared at once: hashes and sums take many times as much memory as the text.
+COMPARED_BYTES = 256 << 10
 FINGERPRINT = T.ArrayType(T.StructType([T.StructField("hash", T.LongType()), T.StructField("position", T.IntegerType())]))
 
 
@@ -79,8 +81,27 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def as_text(fingerprint_: Column) -> Column:
-    """``hash:position`` of each entry, the hash in hexadecimal, joined by commas."""
-    return F.array_join(F.transform(fingerprint_, lambda x: F.concat_ws(":", F.lower(F.hex(x["hash"])), x["position"])), ",")
+    """The entries as eight characters of base64 each: 40 bits of the hash, and 8 for how far the entry is from the one before.
+
+    Entries are at most ``window`` places apart, so this takes windows of up to 256 hashes.
+    """
+    def entry(x: Column, i: Column) -> Column:
+        before = F.coalesce(F.get(fingerprint_, i - 1)["position"], F.lit(-1))
+        return F.concat(F.substring(F.lpad(F.hex(x["hash"]), 16, "0"), 1, 10), F.lpad(F.hex(x["position"] - before - 1), 2, "0"))
+
+    # Spark breaks base64 into lines of 76 characters.
+    return F.translate(F.base64(F.unhex(F.array_join(F.transform(fingerprint_, entry), ""))), "\r\n", "")
+
+
+def _written(runs: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
+    """The fingerprints as :func:`as_text` gives them."""
+    hashes = np.concatenate([h for h, _ in runs])
+    gaps = np.concatenate([np.diff(at, prepend=-1) - 1 for _, at in runs])
+    entries = np.empty((len(hashes), 6), np.uint8)
+    entries[:, :5] = hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5]
+    entries[:, 5] = gaps
+    ends = np.cumsum([0, *(8 * len(h) for h, _ in runs)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(runs), pa.py_buffer(ends), pa.py_buffer(base64.b64encode(entries.tobytes())))
 
 
 def _share(one: np.ndarray, other: np.ndarray) -> float:
@@ -89,6 +110,12 @@ def _share(one: np.ndarray, other: np.ndarray) -> float:
     return both / (len(one) + len(other) - both) if len(one) or len(other) else 1.0
 
 
+def _small_pieces(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.RecordBatch]:
+    for column in columns:
+        batches = pieces(batches, column, COMPARED_BYTES)
+    return batches
+
+
 def compare_texts(df: DataFrame, text: str, written: tuple[str, ...], near: tuple[str, ...], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """``df`` with fingerprints as text and likenesses in place of the texts they come from.
 
@@ -98,19 +125,21 @@ def compare_texts(df: DataFrame, text: str, written: tuple[str, ...], near: tupl
     done in one step, a few texts at a time, so no fingerprint of a whole
     partition is ever held. Nulls count as empty texts.
     """
+    if written and window > 256:
+        raise ValueError(f"fingerprints with windows of over 256 hashes can't be written as text, window is {window}")
     columns = list(dict.fromkeys([text, *written, *near]))
     new = [T.StructField(f"{c}_fingerprint", T.StringType()) for c in written] + [T.StructField(f"near_{c}", T.DoubleType()) for c in near]
     kept = [f for f in df.schema.fields if f.name not in columns]
     names = [f.name for f in kept + new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in reduce(pieces, columns, batches):
+        for piece in _small_pieces(batches, columns):
             texts = {c: pc.fill_null(piece.column(c), "").to_pylist() for c in columns}
             different = list(dict.fromkeys(chain.from_iterable(texts.values())))
             found = dict(zip(different, _chosen_runs(different, gram, window)))
-            spelt = [[",".join([f"{h:x}:{p}" for h, p in zip(*map(np.ndarray.tolist, found[t]))]) for t in texts[c]] for c in written]
+            spelt = [_written([found[t] for t in texts[c]]) for c in written]
             alike = [[_share(found[a][0], found[b][0]) for a, b in zip(texts[text], texts[c])] for c in near]
-            yield pa.RecordBatch.from_arrays([piece.column(f.name) for f in kept] + [pa.array(c, pa.string()) for c in spelt]
+            yield pa.RecordBatch.from_arrays([piece.column(f.name) for f in kept] + spelt
                                              + [pa.array(c, pa.float64()) for c in alike], names=names)
 
     return df.mapInArrow(run, T.StructType(kept + new))
