@@ -46,6 +46,17 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, log, parts):
     assert stored.where(F.col("ingested_at").isNull()).isEmpty()
 
 
+def test_streams_that_share_an_ingest_store_every_row_once(spark, log):
+    base = run_dir(spark, "t-shared")
+    even = F.col("offset") % 2 == 0
+    shares = [bz.capped_replay(part, f"{base}/records-{i}", most=300) for i, part in enumerate((log.where(even), log.where(~even), log.limit(0)))]
+    checkpoints = [f"{base}/checkpoint-{i}" for i in range(3)]
+    for _ in range(2):
+        queries = bz.bronze_shared_ingest(shares, f"{base}/bronze", checkpoints)
+        assert len({q.id for q in queries}) == 3 and not any(q.isActive for q in queries)
+        assert _same_multiset(bz.read_bronze_table(spark, f"{base}/bronze"), log, BROKER + ["source_system"])
+
+
 def _records(spark, glob, log):
     # a glob over landing sub-folders; the schema is the log's
     return spark.readStream.schema(log.schema).parquet(glob).select(*bz.RECORD_COLUMNS)

@@ -10,6 +10,7 @@ functions run against the broker with a 30-second trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.session import run_dir
 from tidemark.sources.sinks import read_current
@@ -19,6 +20,8 @@ from tidemark.streaming import bronze as bz
 
 #: Files of 10,000 records that a backfill takes at once: a task's memory then doesn't grow with the log.
 BACKFILL_FILES = 20
+#: Streams that share an ingest. Each takes whole topic partitions, like the consumers of a group.
+INGEST_STREAMS = 4
 
 
 def _log(data_dir: str) -> str:
@@ -26,11 +29,12 @@ def _log(data_dir: str) -> str:
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the whole log, at most 10,000 records per micro-batch."""
+    """Ingest the whole log in several streams, each with at most 10,000 records per micro-batch."""
     base = run_dir(spark, "bronze_ingest")
     table = f"{base}/bronze"
-    records = bz.capped_replay(spark.read.parquet(_log(data_dir)), f"{base}/records")
-    bz.bronze_stream_ingest(records, table, f"{base}/checkpoint")
+    log, share = spark.read.parquet(_log(data_dir)), F.pmod(F.xxhash64("topic", "partition"), F.lit(INGEST_STREAMS))
+    shares = [bz.capped_replay(log.where(share == i), f"{base}/records-{i}") for i in range(INGEST_STREAMS)]
+    bz.bronze_shared_ingest(shares, table, [f"{base}/checkpoint-{i}" for i in range(INGEST_STREAMS)])
     return bz.read_bronze_table(spark, table)
 
 
