@@ -147,3 +147,27 @@ def test_made_up_odd_records_are_set_aside(spark):
     assert {r.offset: r.reason for r in cdc.quarantined(classified, positions).collect()} == {
         1: "no change record", 2: "no change record", 3: "unknown operation", 4: "no key"}
     assert cdc.row_accounting(cdc.classified_positions(cdc.classified_rows(log.limit(0)))).count() == 0
+
+
+def test_events_have_a_key_in_an_image_or_the_message_key(spark):
+    """Records made up for the test: each place that can hold the key, none, an unknown operation and broken text."""
+    records = [
+        ('{"payload": {"op": "u", "before": {"POLICY_RECORD_ID": "BQ=="}, "after": {"POLICY_RECORD_ID": "Bg=="}}}', '{"POLICY_RECORD_ID": "Bw=="}'),
+        ('{"payload": {"op": "d", "before": {"POLICY_RECORD_ID": "BQ=="}, "after": null}}', None),
+        ('{"payload": {"op": "d"}}', '{"payload": {"POLICY_RECORD_ID": "Bw=="}}'),
+        ('{"payload": {"op": "c", "after": {"POLICY_RECORD_ID": null}}}', '{"OTHER": "Bw=="}'),
+        ('{"payload": {"op": "x", "after": {"POLICY_RECORD_ID": "Bg=="}}}', '{"POLICY_RECORD_ID": "Bw=="}'),
+        ('{"payload": {"after": {"POLICY_RECORD_ID": "Bg=="}}}', '{"POLICY_RECORD_ID": "Bw=="}'),
+        ("not json", '{"POLICY_RECORD_ID": "Bw=="}'), (None, '{"POLICY_RECORD_ID": "Bw=="}')]
+    log = spark.createDataFrame([("ORACLE", "carrier_b_v2.CARRIERB.POLICY", 0, i, None, k and k.encode(), v and v.encode())
+                                 for i, (v, k) in enumerate(records)],
+                                "source_system string, topic string, partition int, offset long, kafka_timestamp timestamp, "
+                                "key_raw binary, value_raw binary")
+    found = cdc.cdc_events(log)
+    assert {r.offset: (r.op, r.pk) for r in found.collect()} == {0: ("u", "6"), 1: ("d", "5"), 2: ("d", "7")}
+
+
+def test_events_parse_a_value_few_times(spark, small_dir):
+    """Spark copies a parsed value into each use of it in a filter, and parses it again for every copy."""
+    plan = cdc_jobs.cdc_latest_state(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("cast(value_raw") <= 5

cdc_incremental_apply: parse each change record twice, not dozens of times

Symptom: reading keyed events out of the change log took most of the CPU time, and the more so the larger the log was.
Evidence: the filter on the decoded key was pushed down to the scan, with a copy of the JSON parse for each mention of the record; the plan of the current state held 233 of them. The parsing stage took 48 s of JVM CPU on 0.03 GB.
Fix: parse_events filters the raw rows by their operation and by whether the message key or an image has the key, and decodes the key of those that remain. A malformed base64 key now raises when the key is read, no longer when only other columns are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1078 -> 592 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 109 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4371 -> 1761 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 351 -> 59 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1139 -> 576 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 132 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -78,14 +78,23 @@ def parse_events(bronze: DataFrame, key_rule=ins.key_field_col,
     ``with_schema`` also ``fields``, the event's declared after-field list, and
     with ``with_time`` ``ts_ms``, when the source recorded the change.
     """
-    return _keyed_records(bronze, key_rule, decimal_key_rule, with_schema).where(_is_event()).select(
+    events = bronze.where(_is_event(key_rule(F.col("source_system"), F.col("topic"))))
+    return _keyed_records(events, key_rule, decimal_key_rule, with_schema).select(
         "source_system", "topic", "partition", "offset", "kafka_timestamp", F.col("p.op").alias("op"), "pk",
         F.col("p.after").alias("after"), F.col("p.source").alias("source"),
         *(["fields"] if with_schema else []), *([F.col("p.ts_ms").alias("ts_ms")] if with_time else []))
 
 
-def _is_event() -> Column:
-    return F.col("p.op").isin(*VALID_OPS) & F.col("pk").isNotNull()
+def _is_event(key_name: Column) -> Column:
+    """Whether a Bronze row has a known operation and, in an image or the message key, a key.
+
+    Spark parses the value again wherever a filter mentions it, and a filter on
+    the decoded key would mention it dozens of times. So this one reads the raw
+    row, and first the message key, which is short and rarely lacks the key.
+    """
+    p = F.from_json(F.col("value_raw").cast("string"), PAYLOAD_SCHEMA).getField("payload")
+    key = F.coalesce(_message_key(F.col("key_raw"), key_name), p.getField("after")[key_name], p.getField("before")[key_name])
+    return p.getField("op").isin(*VALID_OPS) & key.isNotNull()
 
 
 def _keyed_records(bronze: DataFrame, key_rule=ins.key_field_col, decimal_key_rule=ins.key_is_decimal_col,
