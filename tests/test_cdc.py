@@ -171,3 +171,14 @@ def test_events_parse_a_value_few_times(spark, small_dir):
     """Spark copies a parsed value into each use of it in a filter, and parses it again for every copy."""
     plan = cdc_jobs.cdc_latest_state(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("cast(value_raw") <= 5
+
+
+def test_newest_declared_schema_is_parsed_once_a_value(spark):
+    """Records made up for the test: the newest ones of the first topic declare nothing, and no record of the second does."""
+    declared = '{"schema": {"fields": [{"field": "after", "fields": [{"field": "%s", "type": "string"}]}]}, "payload": {"op": "c"}}'
+    rows = [("a", 0, 1, declared % "old"), ("a", 1, 2, declared % "new"), ("a", 0, 2, declared % "other"), ("a", 0, 3, '{"payload": {"op": "c"}}'),
+            ("a", 0, 4, "not json"), ("a", 0, 5, None), ("b", 0, 1, '{"payload": {"op": "c"}}'), (None, 0, 1, declared % "untitled")]
+    log = spark.createDataFrame([(t, p, o, v and v.encode()) for t, p, o, v in rows], "topic string, partition int, offset long, value_raw binary")
+    newest = cdc.newest_schemas(log)
+    assert {r.topic: [f.field for f in r.fields] for r in newest.collect()} == {"a": ["new"], None: ["untitled"]}
+    assert newest._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1

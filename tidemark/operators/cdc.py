gold_entity_counts: parse declared schemas once, and only those of extensions

Symptom: finding the columns of the extension tables took as much CPU time as building the current state of the whole log.
Evidence: on 0.03 GB the stage that reads the declared schemas took 12 s of JVM CPU, as did the one that parses events. Its filter on events with a schema made Spark parse each value twice, and it read all 25 topics, though only the 16 of extensions are typed by their schemas.
Fix: newest_schemas passes over events without a schema in the aggregate instead of a filter, and the Silver build asks for the schemas of extension topics only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 978 -> 621 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.46 GB, longest task 80 -> 22 s, peak JVM execution memory of a task 344 -> 319 MB; at 6 GB of input CPU 4245 -> 2027 s, shuffle 1.37 -> 1.37 GB, spill 0.09 -> 0.00 GB, read 2.88 -> 2.68 GB, longest task 260 -> 51 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1072 -> 528 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.46 GB, longest task 115 -> 18 s, peak JVM execution memory of a task 344 -> 319 MB.

@@ -255,14 +255,19 @@ def typed_fields(bronze: DataFrame) -> DataFrame:
 
 
 def newest_schemas(bronze: DataFrame) -> DataFrame:
-    """Per topic, the after-field list of the newest event that carries a schema."""
+    """Per topic, the after-field list of the newest event that carries a schema.
+
+    Events without one have no position to compare, so they are passed over
+    without a filter, for which Spark would parse every value once more.
+    """
     env = F.from_json(F.col("value_raw").cast("string"), ENVELOPE_SCHEMA)
+    position = F.when(F.col("fields").isNotNull(), F.struct("offset", "partition"))
     return (
         bronze.where(F.col("value_raw").isNotNull())
         .select("topic", "partition", "offset", _after_fields(env).alias("fields"))
-        .where(F.col("fields").isNotNull())
         .groupBy("topic")
-        .agg(F.max_by("fields", F.struct("offset", "partition")).alias("fields"))
+        .agg(F.max_by("fields", position).alias("fields"))
+        .where(F.col("fields").isNotNull())
     )
 
 

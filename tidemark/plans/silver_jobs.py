@@ -21,6 +21,8 @@ from tidemark.session import run_dir
 from tidemark.sources.sinks import single_file_parquet, table_replace
 from tidemark.sources.tables import read_bronze, read_table
 
+EXTENSION_TOPICS = tuple(t for e in ins.EXTENSIONS for t in (e.sqlserver_topic, e.oracle_topic))
+
 
 def build_silver(state: DataFrame, inventory_rows) -> dict[str, DataFrame]:
     """All thirteen Silver entities from one current-state DataFrame."""
@@ -39,7 +41,8 @@ def build_silver(state: DataFrame, inventory_rows) -> dict[str, DataFrame]:
 
 def silver_from_log(spark: SparkSession, data_dir: str, topics=ins.ALL_TOPICS) -> dict[str, DataFrame]:
     bronze = read_bronze(spark, data_dir, topics)
-    inventory_rows = cdc.schema_inventory(bronze).collect()
+    # Only extensions are typed from their declared schemas.
+    inventory_rows = cdc.schema_inventory(bronze.where(F.col("topic").isin(*EXTENSION_TOPICS))).collect()
     state = table_replace(cdc.latest_state(cdc.parse_events(bronze)), run_dir(spark, "current_state"),
                           partition_by=["topic"])
     return build_silver(state, inventory_rows)
