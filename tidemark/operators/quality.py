integrity_suite: count the keys of all tables in one grouping, without joins

Symptom: the checks started hundreds of small tasks and needed much driver memory for their plan, whatever the size of the log.
Evidence: each extension was joined in full with the policy keys, which were computed for each of them; the plan held 78 exchanges and 16 joins of check results. One small run was stopped at 1,500 MB of driver memory.
Fix: the rows of policies, claims and extensions are counted by policy key in one grouping, from which all checks but that of repeated claims follow.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 586 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.45 GB, longest task 91 -> 20 s, peak JVM execution memory of a task 344 -> 319 MB; at 6 GB of input CPU 4694 -> 1905 s, shuffle 1.58 -> 1.55 GB, spill 0.09 -> 0.00 GB, read 2.87 -> 2.63 GB, longest task 283 -> 44 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1102 -> 640 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.45 GB, longest task 109 -> 21 s, peak JVM execution memory of a task 344 -> 319 MB.

@@ -9,12 +9,12 @@ per-key counts, never as per-row loops.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import trim_spaces
-from tidemark.operators.identity import single_rows
 
 
 def raise_if_failed(report: DataFrame, what: str, passed_col: str = "passed") -> DataFrame:
@@ -46,34 +46,30 @@ def check_dependency(df: DataFrame, determinant: Sequence[str], dependent: str)
 def integrity_suite(policies: DataFrame, claims: DataFrame, extensions: Mapping[str, DataFrame]) -> DataFrame:
     """All Silver referential checks: (check_name, actual, expected, status), every check run.
 
-    Per extension, one full outer join of key counts against the policy keys
-    yields its four checks in a single aggregate.
+    One grouping by policy key counts the rows that each table has of it, and
+    all checks but that of repeated claims follow from these counts. So no table
+    is joined, and a key with many rows is counted before it is shuffled.
     """
-    policy_keys = policies.select("canonical_policy_key").distinct().withColumn("_p", F.lit(True))
-    parts = []
-    for entity, df in extensions.items():
-        counts = df.groupBy("canonical_policy_key").agg(F.count("*").alias("n"))
-        nulls = counts.where(F.col("canonical_policy_key").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("null_key"))
-        joined = counts.where(F.col("canonical_policy_key").isNotNull()).join(policy_keys, "canonical_policy_key", "full_outer")
-        m = joined.agg(
-            F.count_if(F.col("n") > 1).alias("duplicate_key"),
-            F.count_if(F.col("n").isNotNull() & F.col("_p").isNull()).alias("orphan_key"),
-            F.count_if(F.col("n").isNull() & F.col("_p").isNotNull()).alias("uncovered_policy"),
-        )
-        one = single_rows(nulls, m)
-        parts.append(one.select(F.explode(F.array(*[
-            F.struct(F.lit(f"{entity}_{c}").alias("check_name"), F.col(c).cast("bigint").alias("actual"))
-            for c in ("null_key", "duplicate_key", "orphan_key", "uncovered_policy")
-        ])).alias("c")).select("c.*"))
-    claim_keys = claims.select("canonical_claim_key", "canonical_policy_key")
-    orphan = claim_keys.join(policy_keys, "canonical_policy_key", "left").agg(
-        F.count_if(F.col("_p").isNull()).alias("actual")).select(F.lit("claim_orphan").alias("check_name"), "actual")
-    dup = claim_keys.groupBy("canonical_claim_key").count().agg(F.count_if(F.col("count") > 1).alias("actual")) \
+    tables = {"policy": policies, "claim": claims, **extensions}
+    tagged = [df.select("canonical_policy_key", F.lit(name).alias("table")) for name, df in tables.items()]
+    counts = reduce(DataFrame.unionByName, tagged).groupBy("canonical_policy_key").agg(
+        *[F.count_if(F.col("table") == name).alias(name) for name in tables])
+    no_key, is_policy = F.col("canonical_policy_key").isNull(), F.col("policy") > 0
+    checks = {}
+    for entity in extensions:
+        n = F.col(entity)
+        checks |= {
+            f"{entity}_null_key": F.sum(F.when(no_key, n)),
+            f"{entity}_duplicate_key": F.count_if(~no_key & (n > 1)),
+            f"{entity}_orphan_key": F.count_if(~no_key & (n > 0) & ~is_policy),
+            f"{entity}_uncovered_policy": F.count_if(is_policy & (no_key | (n == 0))),
+        }
+    checks["claim_orphan"] = F.sum(F.when(no_key | ~is_policy, F.col("claim")))
+    found = counts.agg(*[F.coalesce(c, F.lit(0)).alias(name) for name, c in checks.items()]).select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).alias("actual")) for name in checks])).alias("c")).select("c.*")
+    repeated = claims.groupBy("canonical_claim_key").count().agg(F.count_if(F.col("count") > 1).alias("actual")) \
         .select(F.lit("claim_duplicate_key").alias("check_name"), "actual")
-    out = parts[0]
-    for p in parts[1:] + [orphan, dup]:
-        out = out.unionByName(p)
-    return out.select(
+    return found.unionByName(repeated).select(
         "check_name", F.col("actual").cast("bigint"), F.lit(0).cast("bigint").alias("expected"),
         F.when(F.col("actual") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
     )
